@@ -178,23 +178,21 @@ def replay_outbox(long: DataFrame, rules: DataFrame, as_ofs: list[dt.datetime])
     return first.select(*OUTBOX_SCHEMA.fieldNames())
 
 
-def alert_replay_day(
+def alert_replay(
     spark: SparkSession,
     data_dir: str,
-    day=None,
+    as_ofs: list,
+    outbox_path: str,
     *,
-    outbox_path: str | None = None,
     sequential: bool = False,
 ) -> DataFrame:
-    """Replay the 96 checks of ``day`` (00:15 to 24:00) in order against one outbox.
+    """Run the checks at ``as_ofs`` (in time order) against the outbox at ``outbox_path``.
 
     ``sequential=True`` runs :func:`alert_check_job` once per check time; the default
-    evaluates all checks in one job and appends their first texts, which gives the
-    same outbox.
+    evaluates all checks in one job and appends each key's first text, which leaves
+    the same outbox.
     """
-    day = DEFAULT_REPLAY_DAY if day is None else day
-    outbox_path = outbox_path or f"{run_folder(spark, 'alert_replay')}/outbox"
-    as_ofs = alerts.replay_as_ofs(day)
+    as_ofs = sorted(resolve_as_of(spark, t) for t in as_ofs)
     if sequential:
         for t in as_ofs:
             alert_check_job(spark, data_dir, t, outbox_path=outbox_path)
@@ -204,3 +202,17 @@ def alert_replay_day(
     rules = rules_from_dir(spark, data_dir)
     tables.append_new(replay_outbox(long, rules, as_ofs), outbox_path, OUTBOX_KEYS, OUTBOX_SCHEMA)
     return read_outbox(spark, outbox_path)
+
+
+def alert_replay_day(
+    spark: SparkSession,
+    data_dir: str,
+    day=None,
+    *,
+    outbox_path: str | None = None,
+    sequential: bool = False,
+) -> DataFrame:
+    """Replay the 96 checks of ``day`` (00:15 to 24:00) in order against one empty outbox."""
+    day = DEFAULT_REPLAY_DAY if day is None else day
+    outbox_path = outbox_path or f"{run_folder(spark, 'alert_replay')}/outbox"
+    return alert_replay(spark, data_dir, alerts.replay_as_ofs(day), outbox_path, sequential=sequential)
