@@ -33,11 +33,12 @@ def _framed(log: DataFrame, frame) -> DataFrame:
     return log if frame is None else log.where(in_frame("time", frame))
 
 
-def _users(approx: bool, rsd: float) -> Column:
-    return F.approx_count_distinct("user_id", rsd) if approx else F.count_distinct("user_id")
+def _users(approx: bool, lg_k: int) -> Column:
+    """Exact distinct users, or a DataSketches HLL estimate (exact for small sets)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)) if approx else F.count_distinct("user_id")
 
 
-def feed_buckets(feed: DataFrame, frame=None, *, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def feed_buckets(feed: DataFrame, frame=None, *, approx: bool = False, lg_k: int = 14) -> DataFrame:
     """Per feed bucket: distinct users, view/like rows and view/like rows with a user."""
     is_view = F.col("action") == "view"
     is_like = F.col("action") == "like"
@@ -46,7 +47,7 @@ def feed_buckets(feed: DataFrame, frame=None, *, approx: bool = False, rsd: floa
         .select(bucket_start("time").alias("ts"), "user_id", "action")
         .groupBy("ts")
         .agg(
-            _users(approx, rsd).cast("long").alias("users"),
+            _users(approx, lg_k).cast("long").alias("users"),
             count_where(is_view).alias("view_rows"),
             F.count(F.when(is_view, F.col("user_id"))).cast("long").alias("views"),
             count_where(is_like).alias("like_rows"),
@@ -55,13 +56,13 @@ def feed_buckets(feed: DataFrame, frame=None, *, approx: bool = False, rsd: floa
     )
 
 
-def message_buckets(messages: DataFrame, frame=None, *, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def message_buckets(messages: DataFrame, frame=None, *, approx: bool = False, lg_k: int = 14) -> DataFrame:
     """Per message bucket: distinct senders and messages with a sender."""
     return (
         _framed(messages, frame)
         .select(bucket_start("time").alias("ts"), "user_id")
         .groupBy("ts")
-        .agg(_users(approx, rsd).cast("long").alias("users"), F.count("user_id").cast("long").alias("messages"))
+        .agg(_users(approx, lg_k).cast("long").alias("users"), F.count("user_id").cast("long").alias("messages"))
     )
 
 
@@ -123,10 +124,10 @@ def one_series(long: DataFrame, metric: str) -> DataFrame:
     return rows.select("ts", "date", "hm", value.alias("value"))
 
 
-def users_approx(feed: DataFrame, messages: DataFrame, frame=None, *, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct feed users and senders per bucket (HyperLogLog++)."""
-    f = feed_buckets(feed, frame, approx=True, rsd=rsd).select(F.lit("feed_users").alias("metric"), "ts", "users")
-    m = message_buckets(messages, frame, approx=True, rsd=rsd).select(F.lit("message_users").alias("metric"), "ts", "users")
+def users_approx(feed: DataFrame, messages: DataFrame, frame=None, *, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct feed users and senders per bucket (HLL sketches)."""
+    f = feed_buckets(feed, frame, approx=True, lg_k=lg_k).select(F.lit("feed_users").alias("metric"), "ts", "users")
+    m = message_buckets(messages, frame, approx=True, lg_k=lg_k).select(F.lit("message_users").alias("metric"), "ts", "users")
     return f.unionByName(m).select(
         "metric", "ts", F.to_date("ts").alias("date"), slot_label("ts").alias("hm"), F.col("users").alias("value")
     )

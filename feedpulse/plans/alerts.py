@@ -65,9 +65,9 @@ def metric_series_filled(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return series.filled_series(lookback_series(spark, data_dir, as_of), spark, lookback_frame(as_of))
 
 
-def series_users_approx(spark: SparkSession, data_dir: str, as_of=None, rsd: float = 0.01) -> DataFrame:
+def series_users_approx(spark: SparkSession, data_dir: str, as_of=None, lg_k: int = 14) -> DataFrame:
     frame = lookback_frame(resolve_as_of(spark, as_of))
-    return series.users_approx(feed_from_dir(spark, data_dir), messages_from_dir(spark, data_dir), frame, rsd=rsd)
+    return series.users_approx(feed_from_dir(spark, data_dir), messages_from_dir(spark, data_dir), frame, lg_k=lg_k)
 
 
 def _single_alert(spark, data_dir, as_of, metric) -> DataFrame:

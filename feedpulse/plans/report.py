@@ -14,9 +14,9 @@ def daily_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return kpis.daily_kpis(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of))
 
 
-def daily_kpis_approx(spark: SparkSession, data_dir: str, as_of=None, rsd: float = 0.01) -> DataFrame:
-    """As :func:`daily_kpis` with a HyperLogLog++ estimate of DAU."""
-    return kpis.daily_kpis(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of), approx=True, rsd=rsd)
+def daily_kpis_approx(spark: SparkSession, data_dir: str, as_of=None, lg_k: int = 14) -> DataFrame:
+    """As :func:`daily_kpis` with an HLL-sketch estimate of DAU."""
+    return kpis.daily_kpis(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of), approx=True, lg_k=lg_k)
 
 
 def daily_report_message(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -28,8 +28,8 @@ def weekly_dau(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return kpis.weekly_dau(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of))
 
 
-def weekly_dau_approx(spark: SparkSession, data_dir: str, as_of=None, rsd: float = 0.01) -> DataFrame:
-    return kpis.weekly_dau(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of), approx=True, rsd=rsd)
+def weekly_dau_approx(spark: SparkSession, data_dir: str, as_of=None, lg_k: int = 14) -> DataFrame:
+    return kpis.weekly_dau(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of), approx=True, lg_k=lg_k)
 
 
 def weekly_views(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
