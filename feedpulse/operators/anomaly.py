@@ -139,24 +139,35 @@ def judge_current(
     return verdict(joined.withColumnRenamed("cur_ts", "ts"), min_history=min_history).select(*VERDICT_COLUMNS, *extra)
 
 
-def latest_buckets(series: DataFrame) -> DataFrame:
-    """Each metric's last bucket: ``metric, cur_ts, cur_hm, value`` (one row per metric)."""
-    latest = series.groupBy("metric").agg(F.max_by(F.struct("ts", "hm", "value"), "ts").alias("cur"))
-    return latest.select(
-        "metric", F.col("cur.ts").alias("cur_ts"), F.col("cur.hm").alias("cur_hm"), F.col("cur.value").alias("value")
-    )
-
-
 def judge_latest(series: DataFrame, rules: DataFrame, *, min_history: int = 1) -> DataFrame:
     """Verdict on each metric's latest bucket against its earlier same-slot buckets.
 
     ``series`` is long ``(metric, ts, date, hm, value)`` already cut to the lookback.
     The latest bucket is the series' own last row, even when older than the last
-    closed bucket; a metric whose series is empty yields no row. The current rows
-    (one per metric) are broadcast into the history join.
+    closed bucket; a metric whose series is empty yields no row.
+
+    One pass over the series: a window per metric (its lookback buckets, at most
+    ``days * 96`` rows) marks the latest bucket, and an aggregate on the same
+    partitioning takes the current value and the quartiles of the marked history.
     """
-    current = F.broadcast(latest_buckets(series))
-    return judge_current(current, series, rules, min_history=min_history)
+    per_metric = Window.partitionBy("metric")
+    framed = _with_rules(series, rules).withColumn(
+        "cur", F.max_by(F.struct("ts", "hm", "value"), "ts").over(per_metric)
+    )
+    in_history = (F.col("hm") == F.col("cur.hm")) & (F.col("ts") < F.col("cur.ts"))
+    aggs = history_stats(F.when(in_history, F.col("value")), F.col("fence_digits"))
+    judged = framed.groupBy("metric").agg(
+        F.first("cur").alias("cur"),
+        F.first("k_low").alias("k_low"),
+        F.first("k_high").alias("k_high"),
+        F.first("fence_digits").alias("fence_digits"),
+        *[f.alias(name) for name, f in aggs.items()],
+    )
+    judged = judged.select(
+        "metric", F.col("cur.ts").alias("ts"), F.col("cur.value").alias("value"), "k_low", "k_high", "fence_digits",
+        F.col("n_history").cast("long").alias("n_history"), "qs", "qs_scaled",
+    )
+    return verdict(judged, min_history=min_history).select(*VERDICT_COLUMNS)
 
 
 def judge_every_bucket(series: DataFrame, rules: DataFrame, *, days: int = HISTORY_DAYS, min_history: int = 1) -> DataFrame:

@@ -198,7 +198,11 @@ def alert_replay(
             alert_check_job(spark, data_dir, t, outbox_path=outbox_path)
         return read_outbox(spark, outbox_path)
     frame = (lookback_frame(as_ofs[0])[0], floor_bucket(as_ofs[-1]))
+    # The replayed series is read twice below; it holds one row per metric and bucket
+    # of the frame, so it is materialized once in the shared checkpoint folder.
+    tables.shared_root(spark)
     long = series.metric_series(feed_from_dir(spark, data_dir), messages_from_dir(spark, data_dir), frame)
+    long = long.checkpoint(eager=True)
     rules = rules_from_dir(spark, data_dir)
     tables.append_new(replay_outbox(long, rules, as_ofs), outbox_path, OUTBOX_KEYS, OUTBOX_SCHEMA)
     return read_outbox(spark, outbox_path)
