@@ -3,11 +3,13 @@
 import pytest
 from compare import diff, duck, rows_of
 
-from feedpulse.plans import alerts, alerts_sql, etl, etl_sql, jobs, quality, quality_sql, report, report_sql
+from feedpulse.plans import alerts, alerts_sql, etl, etl_sql, jobs, loads, loads_sql, quality, quality_sql, report, report_sql
 from feedpulse.plans.clock import DEFAULT_AS_OF, DEFAULT_REPLAY_DAY
 from feedpulse.plans.sql_params import render
 
 CASES = {
+    "load_feed_actions": (loads.load_feed_actions, loads_sql.LOAD_FEED_ACTIONS_SQL),
+    "load_message_actions": (loads.load_message_actions, loads_sql.LOAD_MESSAGE_ACTIONS_SQL),
     "daily_kpis": (report.daily_kpis, report_sql.DAILY_KPIS_SQL),
     "daily_report_message": (report.daily_report_message, report_sql.DAILY_REPORT_MESSAGE_SQL),
     "weekly_dau": (report.weekly_dau, report_sql.WEEKLY_DAU_SQL),
@@ -81,6 +83,8 @@ def test_matches_duckdb(spark, sf001, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "load_feed_actions",
+        "load_message_actions",
         "daily_kpis",
         "user_activity",
         "user_activity_keep_receivers",
