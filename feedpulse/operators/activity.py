@@ -160,6 +160,3 @@ def user_activity(
         F.when(has_sent, F.coalesce("r_users", zero)).when(kept, F.col("r_users")).alias("users_received"),
     )
 
-
-def activity_columns() -> tuple[str, ...]:
-    return (*USER_KEYS, *MEASURES)

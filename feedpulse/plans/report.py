@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import kpis, notifications
 from feedpulse.plans.clock import resolve_as_of
-from feedpulse.sources.logs import feed_from_dir
+from feedpulse.sources.logs import feed_from_dir, messages_from_dir
 
 
 def daily_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -51,3 +51,13 @@ def weekly_chart_series(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 def daily_kpis_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary for every date of the feed log, in one aggregate."""
     return kpis.kpis_by_day(feed_from_dir(spark, data_dir))
+
+
+def weekly_active_users(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """WAU over the last seven complete days, average DAU and stickiness (DAU/WAU)."""
+    return kpis.weekly_active_users(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of))
+
+
+def messenger_daily_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Yesterday's senders, receivers, messages and messages per sender."""
+    return kpis.messenger_daily_kpis(messages_from_dir(spark, data_dir), resolve_as_of(spark, as_of))

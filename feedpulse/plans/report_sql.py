@@ -63,3 +63,29 @@ SELECT event_day, dau, views, likes,
        round_even(CAST(likes AS DOUBLE) / nullif(views, 0) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS ctr_pct
 FROM t
 """
+
+WEEKLY_ACTIVE_USERS_SQL = """
+WITH w AS (
+  SELECT user_id, CAST(time AS DATE) AS d FROM feed_actions
+  WHERE CAST(time AS DATE) >= DATE '$week_start' AND CAST(time AS DATE) < DATE '$today' AND user_id IS NOT NULL
+), t AS (
+  SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS wau, (SELECT count(*) FROM (SELECT DISTINCT user_id, d FROM w)) AS user_days
+  FROM w
+)
+SELECT DATE '$week_start' AS week_start, CAST(DATE '$today' - INTERVAL 1 DAY AS DATE) AS week_end, wau,
+       user_days / 7.0 AS avg_dau,
+       round_even(user_days / 7.0 / nullif(wau, 0) * 10000.0, 0) / 10000.0 + 0.0 AS stickiness
+FROM t
+"""
+
+MESSENGER_DAILY_KPIS_SQL = """
+WITH y AS (SELECT user_id, reciever_id FROM message_actions WHERE CAST(time AS DATE) = DATE '$yesterday'),
+t AS (
+  SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS senders, CAST(count(DISTINCT reciever_id) AS BIGINT) AS receivers,
+         CAST(count(*) AS BIGINT) AS messages, CAST(count(user_id) AS BIGINT) AS sent_by_users
+  FROM y
+)
+SELECT DATE '$yesterday' AS event_day, senders, receivers, messages,
+       round_even(CAST(sent_by_users AS DOUBLE) / nullif(senders, 0) * 100.0, 0) / 100.0 + 0.0 AS messages_per_sender
+FROM t
+"""

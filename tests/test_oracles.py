@@ -18,6 +18,8 @@ CASES = {
     "weekly_ctr": (report.weekly_ctr, report_sql.WEEKLY_CTR_SQL),
     "weekly_chart_series": (report.weekly_chart_series, report_sql.WEEKLY_CHART_SERIES_SQL),
     "daily_kpis_by_day": (report.daily_kpis_by_day, report_sql.DAILY_KPIS_BY_DAY_SQL),
+    "weekly_active_users": (report.weekly_active_users, report_sql.WEEKLY_ACTIVE_USERS_SQL),
+    "messenger_daily_kpis": (report.messenger_daily_kpis, report_sql.MESSENGER_DAILY_KPIS_SQL),
     "daily_report_job": (jobs.daily_report_job, report_sql.DAILY_KPIS_SQL),
     "user_feed_activity": (etl.user_feed_activity, etl_sql.USER_FEED_ACTIVITY_SQL),
     "user_messages_sent": (etl.user_messages_sent, etl_sql.USER_MESSAGES_SENT_SQL),
