@@ -58,8 +58,11 @@ def daily_report_job(
         folder = run_folder(spark, "daily_report")
         outbox_path = outbox_path or f"{folder}/outbox"
         chart_path = chart_path or f"{folder}/charts"
-    feed = feed_from_dir(spark, data_dir)
-    summary = kpis.daily_kpis(feed, as_of)
+    # One scan of the week feeds both outputs: its per-day aggregate (at most 7 rows)
+    # is materialized once, then the summary and the chart series are read from it.
+    tables.shared_root(spark)
+    counts = kpis.weekly_counts(feed_from_dir(spark, data_dir), as_of).checkpoint(eager=True)
+    summary = kpis.summary_from_counts(counts, as_of)
     text = notifications.report_text(summary).select(
         F.lit(channel).alias("channel"),
         F.lit("daily_report").alias("metric"),
@@ -68,7 +71,7 @@ def daily_report_job(
         "text",
     )
     tables.append_new(text, outbox_path, OUTBOX_KEYS, OUTBOX_SCHEMA)
-    chart = kpis.weekly_chart_series(feed, as_of).select(
+    chart = kpis.chart_series(counts).select(
         ntz(as_of).alias("as_of"), "series", "event_day", "value", F.lit(_run_key(as_of)).alias(RUN_PARTITION)
     )
     chart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN_PARTITION).parquet(

@@ -54,3 +54,12 @@ def test_batched_replay_equals_sequential_checks(spark, sf0001, scratch):
     seq = jobs.alert_replay(spark, sf0001, runs, f"{scratch}/seq", sequential=True)
     one = jobs.alert_replay(spark, sf0001, runs, f"{scratch}/one")
     assert as_set(seq) == as_set(one)
+
+
+def test_report_job_empty_day_gives_zeros(spark, sf0001, scratch):
+    row = jobs.daily_report_job(
+        spark, sf0001, "2025-06-02 08:00:00", outbox_path=f"{scratch}/o", chart_path=f"{scratch}/c"
+    ).first()
+    assert (row.dau, row.views, row.likes, row.ctr_pct) == (0, 0, 0, None)
+    assert jobs.read_outbox(spark, f"{scratch}/o").first().text.endswith("CTR: n/a")
+    assert jobs.read_chart_table(spark, f"{scratch}/c").count() == 0
