@@ -158,7 +158,7 @@ SELECT r.channel, v.metric, v.ts, 1 AS seq,
        'Metric ' || r.label || ':' || chr(10) || 'current value = ' ||
        CASE WHEN v.value IS NULL THEN 'n/a' WHEN v.value = floor(v.value) THEN printf('%d', CAST(v.value AS BIGINT))
             ELSE printf('%.2f', v.value) END ||
-       chr(10) || 'deviation from the median = ' || printf('%.2f', v.deviation) AS text $extra
+       chr(10) || 'deviation from the median = ' || coalesce(printf('%.2f', v.deviation), 'n/a') AS text $extra
 FROM verdicts v JOIN rules r USING (metric) WHERE v.is_anomaly
 UNION ALL
 SELECT r.channel, v.metric, v.ts, CAST(u.pos + 1 AS INTEGER) AS seq,
