@@ -1,8 +1,8 @@
 """Table sinks on shared storage: atomic snapshots, per-day replacement, idempotent appends.
 
-* :func:`publish_snapshot` adds a whole new snapshot as its own partition. Spark's
-  commit protocol moves the files into place only when the job succeeds, so a failed
-  write never replaces the last good snapshot; readers take the newest one.
+* :func:`publish_snapshot` writes a whole new snapshot into its own folder, then
+  records its id in a small manifest. A failed write records nothing, so readers,
+  who read only the newest recorded snapshot, keep seeing the last good one.
 * :func:`replace_days` overwrites only the day partitions present in the new rows
   (dynamic partition overwrite), which makes daily reruns and backfills idempotent.
 * :func:`append_new` appends only rows whose key is not stored yet (a left anti join),
@@ -39,19 +39,30 @@ def new_snapshot_id() -> str:
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _manifest(root: str) -> str:
+    return f"{root}/_manifest"
+
+
 def publish_snapshot(df: DataFrame, root: str, snapshot_id: str | None = None) -> str:
     """Write ``df`` as a new snapshot of the table at ``root``; return its id."""
     sid = snapshot_id or new_snapshot_id()
-    df.withColumn(SNAPSHOT_COLUMN, F.lit(sid)).write.mode("append").partitionBy(SNAPSHOT_COLUMN).parquet(root)
+    df.write.mode("overwrite").parquet(f"{root}/{SNAPSHOT_COLUMN}={sid}")
+    spark = df.sparkSession
+    spark.createDataFrame([(sid,)], f"{SNAPSHOT_COLUMN} string").coalesce(1).write.mode("append").parquet(_manifest(root))
     return sid
 
 
+def latest_snapshot_id(spark: SparkSession, root: str) -> str | None:
+    ids = read_or_empty(spark, _manifest(root), T.StructType([T.StructField(SNAPSHOT_COLUMN, T.StringType())]))
+    return ids.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+
+
 def read_latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest complete snapshot of the table at ``root``."""
-    full = T.StructType(list(schema.fields) + [T.StructField(SNAPSHOT_COLUMN, T.StringType())])
-    table = read_or_empty(spark, root, full)
-    latest = table.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-    return table.where(F.col(SNAPSHOT_COLUMN) == F.lit(latest)).drop(SNAPSHOT_COLUMN)
+    """The newest published snapshot of the table at ``root`` (empty if none)."""
+    sid = latest_snapshot_id(spark, root)
+    if sid is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{SNAPSHOT_COLUMN}={sid}")
 
 
 def replace_days(df: DataFrame, root: str, day_column: str) -> None:

@@ -3,7 +3,8 @@
 Each micro-batch of raw rows from both logs is handled in idempotent steps:
 
 1. the rows are staged under ``day=<date>/batch=<id>`` (a replayed batch overwrites
-   its own partitions), and the batch's largest event time per log is recorded;
+   its own partitions), and the batch's largest event time per log and its days are
+   recorded in a small progress table;
 2. the watermark is the smaller of the two logs' largest times, minus the delay;
 3. every day that ended at or before the watermark and is not in the slice table yet
    is computed from its staged rows with the batch ETL operators and written as its
@@ -58,17 +59,25 @@ def handle_batch(batch: DataFrame, batch_id: int, tables_dir: str, delay: dt.tim
     p = _paths(tables_dir)
     staged = batch.select(*ROW_SCHEMA.fieldNames(), F.to_date("time").cast("string").alias("day"), F.lit(int(batch_id)).alias("batch"))
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(p["staged"])
-    progress = batch.groupBy("log").agg(F.max("time").alias("max_time")).withColumn("batch", F.lit(int(batch_id)))
+    progress = batch.groupBy("log").agg(
+        F.max("time").alias("max_time"), F.collect_set(F.to_date("time").cast("string")).alias("days")
+    ).withColumn("batch", F.lit(int(batch_id)))
     progress.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(p["progress"])
 
-    seen = spark.read.parquet(p["progress"]).groupBy("log").agg(F.max("max_time").alias("m")).collect()
+    # The progress table has a row per log and batch: small whatever the event volume.
+    seen = (
+        spark.read.parquet(p["progress"])
+        .groupBy("log")
+        .agg(F.max("max_time").alias("m"), F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"))
+        .collect()
+    )
     if len(seen) < 2:
         return
     watermark = min(r["m"] for r in seen) - delay
     done = {r[0] for r in tables.read_days(spark, p["slices"], SLICE_TABLE_SCHEMA).select(F.to_date("event_day")).distinct().collect()}
-    staged_days = spark.read.parquet(p["staged"]).select("day").distinct().collect()
+    staged_days = {d for r in seen for d in r["days"] if d is not None}
     closed = sorted(
-        d for d in (dt.date.fromisoformat(str(r[0])) for r in staged_days)
+        d for d in (dt.date.fromisoformat(x) for x in staged_days)
         if d not in done and dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) <= watermark
     )
     if not closed:
