@@ -14,6 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BUCKET_MINUTES = 15
+# Name under which a loader keeps the log's day-partition column (the event date of
+# ``time``), so that frames also prune partition folders.
+DAY_COLUMN = "_day"
 LOOKBACK_DAYS = 8
 WEEK_DAYS = 7
 
@@ -93,3 +96,32 @@ def sql_ts(value: dt.datetime | dt.date) -> str:
     if not isinstance(value, dt.datetime):
         value = midnight(value)
     return value.isoformat(sep=" ")
+
+
+def within(log, frame: tuple[dt.datetime, dt.datetime], time_col: str = "time"):
+    """Rows of ``log`` with ``time_col`` in ``frame``.
+
+    When the log carries the day-partition column :data:`DAY_COLUMN`, the frame's days
+    are also required there, which prunes whole partition folders before any file is
+    opened; the ``time`` bounds still reach the Parquet row-group statistics.
+    """
+    cond = in_frame(time_col, frame)
+    if DAY_COLUMN in log.columns:
+        start, end = frame
+        last = (end - dt.timedelta(microseconds=1)).date()
+        cond = cond & (F.col(DAY_COLUMN) >= date_lit(start.date())) & (F.col(DAY_COLUMN) <= date_lit(last))
+    return log.where(cond)
+
+
+def within_days(log, days, time_col: str = "time"):
+    """Rows of ``log`` on any of ``days`` (dates), pruning day partitions when present."""
+    cond = None
+    for d in days:
+        start, end = day_frame(d)
+        c = in_frame(time_col, (start, end))
+        cond = c if cond is None else cond | c
+    if cond is None:
+        return log.where(F.lit(False))
+    if DAY_COLUMN in log.columns:
+        cond = cond & F.col(DAY_COLUMN).isin([date_lit(d) for d in days])
+    return log.where(cond)

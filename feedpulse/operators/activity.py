@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import count_where
-from feedpulse.functions.timeframe import in_frame, yesterday_frame
+from feedpulse.functions.timeframe import within, yesterday_frame
 from feedpulse.sources.schemas import MEASURES, USER_KEYS
 
 FEED_MEASURES = ("likes", "views")
@@ -28,7 +28,7 @@ MESSAGE_MEASURES = ("message_sent", "users_sent", "messages_received", "users_re
 
 def day_rows(log: DataFrame, as_of=None) -> DataFrame:
     """Rows of yesterday (or of every day when ``as_of`` is None) with ``event_day``."""
-    rows = log if as_of is None else log.where(in_frame("time", yesterday_frame(as_of)))
+    rows = log if as_of is None else within(log, yesterday_frame(as_of))
     return rows.withColumn("event_day", F.to_date("time"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import bucket_start, count_where, ratio, round_half_even, slot_label
-from feedpulse.functions.timeframe import BUCKET_MINUTES, in_frame, ntz
+from feedpulse.functions.timeframe import BUCKET_MINUTES, ntz, within
 
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
 MESSAGE_METRICS = ("message_users", "messages")
@@ -30,7 +30,7 @@ LONG_COLUMNS = ("metric", "ts", "date", "hm", "value")
 
 
 def _framed(log: DataFrame, frame) -> DataFrame:
-    return log if frame is None else log.where(in_frame("time", frame))
+    return log if frame is None else within(log, frame)
 
 
 def _users(approx: bool, lg_k: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.timeframe import day_frame, floor_bucket, lookback_frame, ntz, yesterday
+from feedpulse.functions.timeframe import floor_bucket, lookback_frame, ntz, within_days, yesterday
 from feedpulse.operators import activity, anomaly, kpis, notifications, series, slices
 from feedpulse.plans import alerts
 from feedpulse.plans.clock import DEFAULT_REPLAY_DAY, resolve_as_of
@@ -113,12 +113,7 @@ def daily_slices_history(
     days = sorted({yesterday(resolve_as_of(spark, a)) for a in as_ofs})
     feed, messages = feed_from_dir(spark, data_dir), messages_from_dir(spark, data_dir)
     if days:
-        in_days = None
-        for d in days:
-            start, end = day_frame(d)
-            cond = (F.col("time") >= ntz(start)) & (F.col("time") < ntz(end))
-            in_days = cond if in_days is None else in_days | cond
-        act = activity.user_activity(feed.where(in_days), messages.where(in_days), None)
+        act = activity.user_activity(within_days(feed, days), within_days(messages, days), None)
         tables.replace_days(slices.as_stored(slices.slices(act)), target, "event_day")
     return tables.read_days(spark, target, SLICE_TABLE_SCHEMA)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedpulse.functions.timeframe import DAY_COLUMN
 from feedpulse.session import run_folder
 from feedpulse.sources import tables
 from feedpulse.sources.logs import feed_from_dir, messages_from_dir
@@ -20,12 +21,12 @@ from feedpulse.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 def load_feed_actions(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Publish the feed log of ``data_dir`` as a snapshot of ``target``; return it."""
     target = target or f"{run_folder(spark, 'load_feed_actions')}/feed_actions"
-    tables.publish_snapshot(feed_from_dir(spark, data_dir), target)
+    tables.publish_snapshot(feed_from_dir(spark, data_dir).drop(DAY_COLUMN), target)
     return tables.read_latest_snapshot(spark, target, FEED_SCHEMA)
 
 
 def load_message_actions(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Publish the message log (receiver as ``receiver_id``) as a snapshot of ``target``."""
     target = target or f"{run_folder(spark, 'load_message_actions')}/message_actions"
-    tables.publish_snapshot(messages_from_dir(spark, data_dir), target)
+    tables.publish_snapshot(messages_from_dir(spark, data_dir).drop(DAY_COLUMN), target)
     return tables.read_latest_snapshot(spark, target, MESSAGE_SCHEMA)

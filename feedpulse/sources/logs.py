@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedpulse.functions.timeframe import DAY_COLUMN
 from feedpulse.sources.schemas import (
     FEED_SCHEMA,
     MESSAGE_SCHEMA,
@@ -20,6 +21,9 @@ from feedpulse.sources.schemas import (
 )
 
 
+DAY_PARTITION_SETTING = "feedpulse.day_partition"
+
+
 class SchemaMismatch(ValueError):
     """The source does not carry the declared columns and types."""
 
@@ -40,10 +44,14 @@ def _fits(source: T.DataType, target: T.DataType) -> bool:
     return False
 
 
-def conform(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None) -> DataFrame:
+def conform(
+    df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None, day_partition: str | None = None
+) -> DataFrame:
     """Select the declared columns of ``df`` in order, renamed and cast losslessly.
 
-    ``renames`` maps a source name to its declared name. Extra source columns are dropped.
+    ``renames`` maps a source name to its declared name. Extra source columns are
+    dropped, except ``day_partition`` (a column holding the event date of ``time``,
+    usually the folder partition), which is kept as :data:`DAY_COLUMN` for pruning.
     """
     renames = renames or {}
     by_name = {f.name: f for f in df.schema.fields}
@@ -66,31 +74,38 @@ def conform(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None
         cols.append(c.alias(field.name))
     if problems:
         raise SchemaMismatch("; ".join(problems))
+    if day_partition and day_partition in by_name:
+        cols.append(F.col(f"`{day_partition}`").cast("date").alias(DAY_COLUMN))
     return df.select(*cols)
 
 
-def conform_feed(df: DataFrame) -> DataFrame:
+def conform_feed(df: DataFrame, day_partition: str | None = None) -> DataFrame:
     """Conform a raw feed DataFrame (batch or stream) to :data:`FEED_SCHEMA`."""
-    return conform(df, FEED_SCHEMA)
+    return conform(df, FEED_SCHEMA, day_partition=day_partition)
 
 
-def conform_messages(df: DataFrame) -> DataFrame:
+def conform_messages(df: DataFrame, day_partition: str | None = None) -> DataFrame:
     """Conform a raw message DataFrame, accepting either spelling of the receiver column."""
     present = [s for s in RECEIVER_SPELLINGS if s in df.columns]
     if len(present) > 1:
         raise SchemaMismatch(f"both receiver columns present: {present}")
     renames = {present[0]: "receiver_id"} if present else {}
-    return conform(df, MESSAGE_SCHEMA, renames)
+    return conform(df, MESSAGE_SCHEMA, renames, day_partition)
+
+
+def day_partition_setting(spark: SparkSession) -> str | None:
+    """The log's day-partition column, from the session setting ``feedpulse.day_partition``."""
+    return spark.conf.get(DAY_PARTITION_SETTING, None) or None
 
 
-def read_feed_actions(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_actions(spark: SparkSession, path: str, day_partition: str | None = None) -> DataFrame:
     """The feed log at ``path`` (Parquet), conformed to the declared schema."""
-    return conform_feed(spark.read.parquet(path))
+    return conform_feed(spark.read.parquet(path), day_partition or day_partition_setting(spark))
 
 
-def read_message_actions(spark: SparkSession, path: str) -> DataFrame:
+def read_message_actions(spark: SparkSession, path: str, day_partition: str | None = None) -> DataFrame:
     """The message log at ``path`` (Parquet), with the receiver as ``receiver_id``."""
-    return conform_messages(spark.read.parquet(path))
+    return conform_messages(spark.read.parquet(path), day_partition or day_partition_setting(spark))
 
 
 def read_alert_rules(spark: SparkSession, path: str) -> DataFrame:
@@ -99,6 +114,7 @@ def read_alert_rules(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """A table of a data folder: ``<data_dir>/<name>.parquet`` (a file or a partitioned folder)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
