@@ -54,8 +54,13 @@ def slice_by(activity: DataFrame, dimension: str, *, gender_labels: dict[int, st
 
 
 def as_stored(sliced: DataFrame) -> DataFrame:
-    """The slice table as the daily ETL stores it: no dimension, day as a midnight timestamp."""
-    return sliced.select("metric", F.col("event_day").cast("timestamp_ntz").alias("event_day"), *MEASURES)
+    """The slice table as the daily ETL stores it: no dimension, day as a midnight timestamp.
+
+    Rows are sorted by day within each partition, so written files are ordered by day.
+    """
+    return sliced.select(
+        "metric", F.col("event_day").cast("timestamp_ntz").alias("event_day"), *MEASURES
+    ).sortWithinPartitions("event_day")
 
 
 def as_iso_text(sliced: DataFrame) -> DataFrame:

@@ -28,11 +28,12 @@ def lookback_series(spark: SparkSession, data_dir: str, as_of=None, metrics=seri
 
 
 def metric_series_long(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return lookback_series(spark, data_dir, as_of)
+    """All six series of the lookback, ordered by metric and bucket (at most 6 x 96 x 9 rows)."""
+    return lookback_series(spark, data_dir, as_of).orderBy("metric", "ts")
 
 
 def _one(spark, data_dir, as_of, metric) -> DataFrame:
-    return series.one_series(lookback_series(spark, data_dir, as_of, (metric,)), metric)
+    return series.one_series(lookback_series(spark, data_dir, as_of, (metric,)), metric).orderBy("ts")
 
 
 def series_feed_users(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -25,7 +25,7 @@ def daily_report_message(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 
 def weekly_dau(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return kpis.weekly_dau(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of))
+    return kpis.weekly_dau(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of)).orderBy("event_day")
 
 
 def weekly_dau_approx(spark: SparkSession, data_dir: str, as_of=None, lg_k: int = 14) -> DataFrame:
@@ -33,15 +33,15 @@ def weekly_dau_approx(spark: SparkSession, data_dir: str, as_of=None, lg_k: int
 
 
 def weekly_views(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return kpis.weekly_views(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of))
+    return kpis.weekly_views(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of)).orderBy("event_day")
 
 
 def weekly_likes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return kpis.weekly_likes(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of))
+    return kpis.weekly_likes(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of)).orderBy("event_day")
 
 
 def weekly_ctr(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return kpis.weekly_ctr(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of))
+    return kpis.weekly_ctr(feed_from_dir(spark, data_dir), resolve_as_of(spark, as_of)).orderBy("event_day")
 
 
 def weekly_chart_series(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

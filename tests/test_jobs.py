@@ -63,3 +63,14 @@ def test_report_job_empty_day_gives_zeros(spark, sf0001, scratch):
     assert (row.dau, row.views, row.likes, row.ctr_pct) == (0, 0, 0, None)
     assert jobs.read_outbox(spark, f"{scratch}/o").first().text.endswith("CTR: n/a")
     assert jobs.read_chart_table(spark, f"{scratch}/c").count() == 0
+
+
+def test_quality_for_given_days_matches_full_run(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from feedpulse.plans import quality
+
+    days = [dt.date(2025, 3, 3), dt.date(2025, 3, 17)]
+    part = quality.log_quality_daily(spark, sf0001, days=days)
+    full = quality.log_quality_daily(spark, sf0001).where(F.col("event_day").isin(days))
+    assert as_set(part) == as_set(full) and part.count() == 4
