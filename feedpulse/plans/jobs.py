@@ -17,7 +17,7 @@ from feedpulse.functions.timeframe import floor_bucket, lookback_frame, ntz, wit
 from feedpulse.operators import activity, anomaly, kpis, notifications, series, slices
 from feedpulse.plans import alerts
 from feedpulse.plans.clock import DEFAULT_REPLAY_DAY, resolve_as_of
-from feedpulse.session import run_folder
+from feedpulse.session import run_folder, shared_root
 from feedpulse.sources import tables
 from feedpulse.sources.logs import feed_from_dir, messages_from_dir, rules_from_dir
 from feedpulse.sources.schemas import OUTBOX_KEYS, OUTBOX_SCHEMA, SLICE_TABLE_SCHEMA
@@ -60,7 +60,7 @@ def daily_report_job(
         chart_path = chart_path or f"{folder}/charts"
     # One scan of the week feeds both outputs: its per-day aggregate (at most 7 rows)
     # is materialized once, then the summary and the chart series are read from it.
-    tables.shared_root(spark)
+    shared_root(spark)
     counts = kpis.weekly_counts(feed_from_dir(spark, data_dir), as_of).checkpoint(eager=True)
     summary = kpis.summary_from_counts(counts, as_of)
     text = notifications.report_text(summary).select(
@@ -122,7 +122,7 @@ def alert_check_job(spark: SparkSession, data_dir: str, as_of=None, *, outbox_pa
     """One 15-minute check: verdicts per metric; anomaly texts appended to the outbox once."""
     as_of = resolve_as_of(spark, as_of)
     outbox_path = outbox_path or f"{run_folder(spark, 'alert_check')}/outbox"
-    tables.shared_root(spark)
+    shared_root(spark)
     verdicts = alerts.alert_scan(spark, data_dir, as_of).checkpoint(eager=True)
     rules = rules_from_dir(spark, data_dir)
     tables.append_new(notifications.alert_outbox(verdicts, rules), outbox_path, OUTBOX_KEYS, OUTBOX_SCHEMA)
@@ -198,7 +198,7 @@ def alert_replay(
     frame = (lookback_frame(as_ofs[0])[0], floor_bucket(as_ofs[-1]))
     # The replayed series is read twice below; it holds one row per metric and bucket
     # of the frame, so it is materialized once in the shared checkpoint folder.
-    tables.shared_root(spark)
+    shared_root(spark)
     long = series.metric_series(feed_from_dir(spark, data_dir), messages_from_dir(spark, data_dir), frame)
     long = long.checkpoint(eager=True)
     rules = rules_from_dir(spark, data_dir)

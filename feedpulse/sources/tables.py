@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.session import shared_root
 
 SNAPSHOT_COLUMN = "snapshot"
 DAY_PARTITION = "day"
@@ -81,17 +80,14 @@ def read_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
     return read_or_empty(spark, root, full).drop(DAY_PARTITION)
 
 
-def append_new(df: DataFrame, root: str, keys: tuple[str, ...], schema: T.StructType) -> DataFrame:
-    """Append the rows of ``df`` whose ``keys`` are not in the table yet; return them.
+def append_new(df: DataFrame, root: str, keys: tuple[str, ...], schema: T.StructType) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not in the table yet.
 
     Within ``df`` a key keeps one row; callers that care which one pass ``df`` already
-    reduced to one row per key.
+    reduced to one row per key. The stored keys are read by the append job itself;
+    files it writes stay hidden until the job commits, so the read sees the table as
+    it was before.
     """
-    spark = df.sparkSession
-    stored = read_or_empty(spark, root, schema).select(*keys)
+    stored = read_or_empty(df.sparkSession, root, schema).select(*keys)
     fresh = df.select(*schema.fieldNames()).dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
-    # Materialize before writing: the anti join reads the table this write extends.
-    shared_root(spark)
-    fresh = fresh.checkpoint(eager=True)
     fresh.write.mode("append").parquet(root)
-    return fresh
