@@ -83,3 +83,27 @@ def test_receivers_kept_and_distinct_senders(logs):
     assert rows[5].gender is None and rows[5].likes is None and rows[5].messages_received == 1
     # user 1 heard from users 3 and 4
     assert rows[1].users_received == 2
+
+
+def test_sender_with_two_attribute_sets_gets_received_totals_twice(spark):
+    t = ts("2022-05-23 09:00:00")
+    # user 1 sends from two operating systems the same day; user 2 writes to user 1
+    messages = spark.createDataFrame(
+        [(1, 2, t, 0, 20, "iOS", "x", t), (1, 3, t, 0, 20, "Android", "x", t), (2, 1, t, 1, 30, "Linux", "x", t)], MSG
+    )
+    feed = spark.createDataFrame([], FEED)
+    rows = {(r.user_id, r.os): r for r in activity.user_message_activity(messages, AS_OF).collect()}
+    assert rows[(1, "iOS")].messages_received == 1 and rows[(1, "Android")].messages_received == 1
+    sliced = {r.metric: r for r in slices.slice_by(activity.user_activity(feed, messages, AS_OF), "os").collect()}
+    assert sliced["iOS"].messages_received == 1 and sliced["Android"].messages_received == 1
+    assert sliced["Linux"].messages_received == 1
+
+
+def test_backfill_keeps_days_apart(spark, logs):
+    feed, messages = logs
+    every = activity.user_activity(feed, messages, None)
+    for day in ("2022-05-17", "2022-05-22", "2022-05-23"):
+        as_of = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+        one = activity.user_activity(feed, messages, as_of)
+        got = sorted(map(tuple, every.where(every.event_day == dt.date.fromisoformat(day)).collect()), key=repr)
+        assert got == sorted(map(tuple, one.collect()), key=repr)
