@@ -87,8 +87,10 @@ def date_lit(day: dt.date) -> Column:
 
 def in_frame(col: str | Column, frame: tuple[dt.datetime, dt.datetime]) -> Column:
     """``start <= col < end`` on the raw time column."""
-    c = F.col(col) if isinstance(col, str) else col
-    return (c >= ntz(frame[0])) & (c < ntz(frame[1]))
+    if isinstance(col, str):
+        start, end = (sql_ts(v) for v in frame)
+        return F.expr(f"`{col}` >= TIMESTAMP_NTZ '{start}' AND `{col}` < TIMESTAMP_NTZ '{end}'")
+    return (col >= ntz(frame[0])) & (col < ntz(frame[1]))
 
 
 def sql_ts(value: dt.datetime | dt.date) -> str:
@@ -109,7 +111,7 @@ def within(log, frame: tuple[dt.datetime, dt.datetime], time_col: str = "time"):
     if DAY_COLUMN in log.columns:
         start, end = frame
         last = (end - dt.timedelta(microseconds=1)).date()
-        cond = cond & (F.col(DAY_COLUMN) >= date_lit(start.date())) & (F.col(DAY_COLUMN) <= date_lit(last))
+        cond = cond & F.expr(f"`{DAY_COLUMN}` BETWEEN DATE '{start.date()}' AND DATE '{last}'")
     return log.where(cond)
 
 

@@ -18,12 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import count_where
 from feedpulse.functions.timeframe import within, yesterday_frame
-from feedpulse.sources.schemas import MEASURES, USER_KEYS
+from feedpulse.sources.schemas import USER_KEYS
 
-FEED_MEASURES = ("likes", "views")
-MESSAGE_MEASURES = ("message_sent", "users_sent", "messages_received", "users_received")
 
 
 def day_rows(log: DataFrame, as_of=None) -> DataFrame:
@@ -38,8 +35,8 @@ def user_feed_activity(feed: DataFrame, as_of=None) -> DataFrame:
         day_rows(feed, as_of)
         .groupBy(*USER_KEYS)
         .agg(
-            count_where(F.col("action") == "like").cast("long").alias("likes"),
-            count_where(F.col("action") == "view").cast("long").alias("views"),
+            F.expr("CAST(count_if(coalesce(action = 'like', false)) AS BIGINT) AS likes"),
+            F.expr("CAST(count_if(coalesce(action = 'view', false)) AS BIGINT) AS views"),
         )
     )
 
@@ -49,10 +46,7 @@ def user_messages_sent(messages: DataFrame, as_of=None) -> DataFrame:
     return (
         day_rows(messages, as_of)
         .groupBy(*USER_KEYS)
-        .agg(
-            F.count(F.lit(1)).cast("long").alias("message_sent"),
-            F.count_distinct("receiver_id").cast("long").alias("users_sent"),
-        )
+        .agg(F.expr("count(*) AS message_sent"), F.expr("count(DISTINCT receiver_id) AS users_sent"))
     )
 
 
@@ -63,11 +57,11 @@ def user_messages_received(messages: DataFrame, as_of=None, *, distinct_senders:
     group, which is always 1; ``distinct_senders=True`` counts the distinct non-null
     senders instead.
     """
-    rows = day_rows(messages, as_of).where(F.col("receiver_id").isNotNull())
-    users = F.count_distinct("user_id") if distinct_senders else F.lit(1)
+    rows = day_rows(messages, as_of).where("receiver_id IS NOT NULL")
+    users = "count(DISTINCT user_id)" if distinct_senders else "1"
     return (
         rows.groupBy(F.col("receiver_id").alias("user_id"), "event_day")
-        .agg(F.count(F.lit(1)).cast("long").alias("messages_received"), users.cast("long").alias("users_received"))
+        .agg(F.expr("count(*) AS messages_received"), F.expr(f"CAST({users} AS BIGINT) AS users_received"))
     )
 
 
@@ -79,12 +73,12 @@ def user_message_activity(messages: DataFrame, as_of=None, *, distinct_senders:
     sent = user_messages_sent(messages, as_of)
     received = user_messages_received(messages, as_of, distinct_senders=distinct_senders)
     joined = sent.join(received, ["user_id", "event_day"], "left")
-    return joined.select(
+    return joined.selectExpr(
         *USER_KEYS,
         "message_sent",
         "users_sent",
-        F.coalesce("messages_received", F.lit(0)).cast("long").alias("messages_received"),
-        F.coalesce("users_received", F.lit(0)).cast("long").alias("users_received"),
+        "coalesce(messages_received, 0) AS messages_received",
+        "coalesce(users_received, 0) AS users_received",
     )
 
 
@@ -103,60 +97,53 @@ def user_activity(
     the received totals of users who received but sent nothing that day: they go onto
     each of the user's feed rows (with 0 sent), or onto one new row with NULL attributes.
     """
-    no_long = F.lit(None).cast("long")
-    no_flag = F.lit(None).cast("boolean")
-    feed_rows = day_rows(feed, as_of).select(
+    feed_rows = day_rows(feed, as_of).selectExpr(
         *USER_KEYS,
-        F.lit(True).alias("is_feed"),
-        (F.col("action") == "like").alias("is_like"),
-        (F.col("action") == "view").alias("is_view"),
-        no_long.alias("receiver_id"),
+        "true AS is_feed",
+        "coalesce(action = 'like', false) AS is_like",
+        "coalesce(action = 'view', false) AS is_view",
+        "CAST(NULL AS BIGINT) AS receiver_id",
     )
-    message_rows = day_rows(messages, as_of).select(
-        *USER_KEYS, F.lit(False).alias("is_feed"), no_flag.alias("is_like"), no_flag.alias("is_view"), "receiver_id"
+    message_rows = day_rows(messages, as_of).selectExpr(
+        *USER_KEYS, "false AS is_feed", "false AS is_like", "false AS is_view", "receiver_id"
     )
     per_key = (
         feed_rows.unionByName(message_rows)
         .groupBy(*USER_KEYS)
         .agg(
-            F.count_if(F.col("is_feed")).alias("feed_rows"),
-            count_where(F.col("is_like")).cast("long").alias("likes"),
-            count_where(F.col("is_view")).cast("long").alias("views"),
-            F.count_if(~F.col("is_feed")).cast("long").alias("message_sent"),
-            F.count_distinct("receiver_id").cast("long").alias("users_sent"),
+            F.expr("count_if(is_feed) AS feed_rows"),
+            F.expr("count_if(is_like) AS likes"),
+            F.expr("count_if(is_view) AS views"),
+            F.expr("count_if(NOT is_feed) AS message_sent"),
+            F.expr("count(DISTINCT receiver_id) AS users_sent"),
         )
     )
     received = user_messages_received(messages, as_of, distinct_senders=distinct_senders).withColumnsRenamed(
         {"messages_received": "r_messages", "users_received": "r_users"}
     )
-    has_feed = F.col("feed_rows") > 0
-    has_sent = F.col("message_sent") > 0
     if not keep_receivers:
         joined = per_key.join(received, ["user_id", "event_day"], "left")
-        return joined.select(
+        return joined.selectExpr(
             *USER_KEYS,
-            F.when(has_feed, F.col("likes")).alias("likes"),
-            F.when(has_feed, F.col("views")).alias("views"),
-            F.when(has_sent, F.col("message_sent")).alias("message_sent"),
-            F.when(has_sent, F.col("users_sent")).alias("users_sent"),
-            F.when(has_sent, F.coalesce("r_messages", F.lit(0))).cast("long").alias("messages_received"),
-            F.when(has_sent, F.coalesce("r_users", F.lit(0))).cast("long").alias("users_received"),
+            "CASE WHEN feed_rows > 0 THEN likes END AS likes",
+            "CASE WHEN feed_rows > 0 THEN views END AS views",
+            "CASE WHEN message_sent > 0 THEN message_sent END AS message_sent",
+            "CASE WHEN message_sent > 0 THEN users_sent END AS users_sent",
+            "CASE WHEN message_sent > 0 THEN coalesce(r_messages, 0) END AS messages_received",
+            "CASE WHEN message_sent > 0 THEN coalesce(r_users, 0) END AS users_received",
         )
 
     # Full join: receivers without any row of their own come through with NULL attributes.
     joined = per_key.join(received, ["user_id", "event_day"], "full")
-    from_keys = F.col("feed_rows").isNotNull()
-    sent_that_day = F.max(F.coalesce(has_sent, F.lit(False))).over(Window.partitionBy("user_id", "event_day"))
+    sent_that_day = F.max(F.expr("coalesce(message_sent > 0, false)")).over(Window.partitionBy("user_id", "event_day"))
     joined = joined.withColumn("sent_that_day", sent_that_day)
-    kept = F.col("r_messages").isNotNull() & ~F.col("sent_that_day")
-    zero = F.lit(0).cast("long")
-    return joined.select(
+    kept = "(r_messages IS NOT NULL AND NOT sent_that_day)"
+    return joined.selectExpr(
         *USER_KEYS,
-        F.when(from_keys & has_feed, F.col("likes")).alias("likes"),
-        F.when(from_keys & has_feed, F.col("views")).alias("views"),
-        F.when(has_sent, F.col("message_sent")).when(kept, zero).alias("message_sent"),
-        F.when(has_sent, F.col("users_sent")).when(kept, zero).alias("users_sent"),
-        F.when(has_sent, F.coalesce("r_messages", zero)).when(kept, F.col("r_messages")).alias("messages_received"),
-        F.when(has_sent, F.coalesce("r_users", zero)).when(kept, F.col("r_users")).alias("users_received"),
+        "CASE WHEN feed_rows > 0 THEN likes END AS likes",
+        "CASE WHEN feed_rows > 0 THEN views END AS views",
+        f"CASE WHEN message_sent > 0 THEN message_sent WHEN {kept} THEN 0 END AS message_sent",
+        f"CASE WHEN message_sent > 0 THEN users_sent WHEN {kept} THEN 0 END AS users_sent",
+        f"CASE WHEN message_sent > 0 THEN coalesce(r_messages, 0) WHEN {kept} THEN r_messages END AS messages_received",
+        f"CASE WHEN message_sent > 0 THEN coalesce(r_users, 0) WHEN {kept} THEN r_users END AS users_received",
     )
-

@@ -48,60 +48,52 @@ def default_rules(spark, metrics=None) -> DataFrame:
     return spark.createDataFrame(rows, RULE_FIELDS)
 
 
-def _scale(digits: Column) -> Column:
-    return F.pow(F.lit(10.0), digits.cast("double"))
-
-
-def snapped_scaled(value: Column, digits: Column) -> Column:
-    """``value * 10^digits``, snapped to the nearest integer when it lies on that grid."""
-    scaled = value * _scale(digits)
-    return F.when(F.abs(scaled - F.rint(scaled)) < F.lit(1e-6), F.rint(scaled)).otherwise(scaled)
-
-
-def history_stats(value: Column, digits: Column) -> dict[str, Column]:
-    """Aggregates of a history: count, raw quartiles, quartiles on the rounding grid.
+def history_stats(value: str) -> dict[str, Column]:
+    """Aggregates of a history given as a SQL expression: count, raw quartiles, and
+    quartiles on the ``10^fence_digits`` grid (values on the grid snapped to it).
 
     Plain aggregate functions, usable in ``groupBy().agg`` and over a window frame.
     """
-    qs = F.array(*[F.lit(q) for q in QUARTILES])
+    qs = "array(0.25, 0.5, 0.75)"
+    scaled = f"({value}) * pow(10.0, CAST(coalesce(fence_digits, 0) AS DOUBLE))"
+    snapped = f"CASE WHEN abs({scaled} - rint({scaled})) < 1e-6 THEN rint({scaled}) ELSE {scaled} END"
     return {
-        "n_history": F.count(value),
-        "qs": F.percentile(value, qs),
-        "qs_scaled": F.percentile(snapped_scaled(value, F.coalesce(digits, F.lit(0))), qs),
+        "n_history": F.expr(f"count({value})"),
+        "qs": F.expr(f"percentile({value}, {qs})"),
+        "qs_scaled": F.expr(f"percentile({snapped}, {qs})"),
     }
 
 
 def verdict(df: DataFrame, *, min_history: int = 1) -> DataFrame:
     """Turn ``metric, ts, value, n_history, qs, qs_scaled, k_low, k_high, fence_digits``
-    (plus any extra columns) into verdict columns."""
-    q1, q2, q3 = (F.col("qs")[i] for i in range(3))
-    s1, s3 = F.col("qs_scaled")[0], F.col("qs_scaled")[2]
-    digits = F.col("fence_digits")
-    k_low, k_high = F.col("k_low"), F.col("k_high")
-    raw_lower = q1 - k_low * (q3 - q1)
-    raw_upper = q3 + k_high * (q3 - q1)
-    rounded_lower = F.rint(s1 - k_low * (s3 - s1)) / _scale(digits) + F.lit(0.0)
-    rounded_upper = F.rint(s3 + k_high * (s3 - s1)) / _scale(digits) + F.lit(0.0)
-    enough = F.col("n_history") >= F.lit(int(min_history))
-    lower = F.when(enough, F.when(digits.isNull(), raw_lower).otherwise(rounded_lower))
-    upper = F.when(enough, F.when(digits.isNull(), raw_upper).otherwise(rounded_upper))
-    out = df.withColumns(
-        {
-            "q1": q1,
-            "median": q2,
-            "q3": q3,
-            "lower": lower,
-            "upper": upper,
-        }
+    (plus any extra columns) into verdict columns.
+
+    ``qs`` holds the raw quartiles and ``qs_scaled`` those of the history on the
+    ``10^fence_digits`` grid; written as SQL expressions, three projections in all.
+    """
+    scale = "pow(10.0, CAST(fence_digits AS DOUBLE))"
+    lower = (
+        f"CASE WHEN n_history < {int(min_history)} THEN NULL "
+        "WHEN fence_digits IS NULL THEN qs[0] - k_low * (qs[2] - qs[0]) "
+        f"ELSE rint(qs_scaled[0] - k_low * (qs_scaled[2] - qs_scaled[0])) / {scale} + 0.0 END"
+    )
+    upper = (
+        f"CASE WHEN n_history < {int(min_history)} THEN NULL "
+        "WHEN fence_digits IS NULL THEN qs[2] + k_high * (qs[2] - qs[0]) "
+        f"ELSE rint(qs_scaled[2] + k_high * (qs_scaled[2] - qs_scaled[0])) / {scale} + 0.0 END"
+    )
+    fenced = df.selectExpr("*", "qs[0] AS q1", "qs[1] AS median", "qs[2] AS q3", f"{lower} AS lower", f"{upper} AS upper")
+    flagged = fenced.selectExpr(
+        "*", "CASE WHEN value < lower THEN 'low' WHEN value > upper THEN 'high' ELSE 'ok' END AS direction"
     )
-    v = F.col("value")
-    direction = F.when(v < F.col("lower"), F.lit("low")).when(v > F.col("upper"), F.lit("high")).otherwise(F.lit("ok"))
-    out = out.withColumn("direction", direction)
-    deviation = (
-        F.when(F.col("direction") == "low", round_half_even(F.abs(ratio(v, "median") - F.lit(1.0)), 2))
-        .when(F.col("direction") == "high", round_half_even(F.abs(ratio("median", v) - F.lit(1.0)), 2))
+    return flagged.selectExpr(
+        "*",
+        "direction <> 'ok' AS is_anomaly",
+        "CASE direction"
+        " WHEN 'low' THEN rint(abs(try_divide(value, median) - 1.0) * 100.0) / 100.0 + 0.0"
+        " WHEN 'high' THEN rint(abs(try_divide(median, value) - 1.0) * 100.0) / 100.0 + 0.0"
+        " END AS deviation",
     )
-    return out.withColumns({"is_anomaly": F.col("direction") != "ok", "deviation": deviation})
 
 
 def _with_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
@@ -130,7 +122,7 @@ def judge_current(
     if "frame_start" in current.columns:
         cond = cond & (F.col("ts") >= F.col("frame_start"))
     history = series.select("metric", "ts", "hm", "value").join(current.select(*probe), "metric").where(cond)
-    aggs = history_stats(F.col("value"), F.col("fence_digits"))
+    aggs = history_stats("value")
     stats = history.groupBy(*keys).agg(*[f.alias(name) for name, f in aggs.items()])
     joined = current.join(stats, list(keys), "left").withColumn(
         "n_history", F.coalesce("n_history", F.lit(0)).cast("long")
@@ -154,8 +146,7 @@ def judge_latest(series: DataFrame, rules: DataFrame, *, min_history: int = 1) -
     framed = _with_rules(series, rules).withColumn(
         "cur", F.max_by(F.struct("ts", "hm", "value"), "ts").over(per_metric)
     )
-    in_history = (F.col("hm") == F.col("cur.hm")) & (F.col("ts") < F.col("cur.ts"))
-    aggs = history_stats(F.when(in_history, F.col("value")), F.col("fence_digits"))
+    aggs = history_stats("CASE WHEN hm = cur.hm AND ts < cur.ts THEN value END")
     judged = framed.groupBy("metric").agg(
         F.first("cur").alias("cur"),
         F.first("k_low").alias("k_low"),
@@ -182,7 +173,7 @@ def judge_every_bucket(series: DataFrame, rules: DataFrame, *, days: int = HISTO
         .rangeBetween(-days, -1)
     )
     framed = _with_rules(series, rules)
-    aggs = history_stats(F.col("value"), F.col("fence_digits"))
+    aggs = history_stats("value")
     with_history = framed.select("*", *[f.over(w).alias(name) for name, f in aggs.items()])
     return verdict(with_history, min_history=min_history).select(*VERDICT_COLUMNS)
 
@@ -204,7 +195,7 @@ def thresholds(history: DataFrame, rules: DataFrame, minutes: int = 15) -> DataF
     """
     r = rules.select("metric", "k_low", "k_high", "fence_digits")
     slots = r.select("*", F.explode(slot_labels(minutes)).alias("hm"))
-    aggs = history_stats(F.col("value"), F.col("fence_digits"))
+    aggs = history_stats("value")
     stats = (
         history.join(F.broadcast(r.select("metric", "fence_digits")), "metric")
         .groupBy("metric", "hm")

@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import bucket_start, count_where, ratio, round_half_even, slot_label
+from feedpulse.functions.columns import bucket_start, slot_label
 from feedpulse.functions.timeframe import BUCKET_MINUTES, ntz, within
 
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
@@ -33,25 +33,28 @@ def _framed(log: DataFrame, frame) -> DataFrame:
     return log if frame is None else within(log, frame)
 
 
-def _users(approx: bool, lg_k: int) -> Column:
+def _users(approx: bool, lg_k: int) -> str:
     """Exact distinct users, or a DataSketches HLL estimate (exact for small sets)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)) if approx else F.count_distinct("user_id")
+    if approx:
+        return f"hll_sketch_estimate(hll_sketch_agg(user_id, {int(lg_k)}))"
+    return "count(DISTINCT user_id)"
+
+
+def _bucketed(log: DataFrame, frame, columns: str) -> DataFrame:
+    return _framed(log, frame).select(bucket_start("time").alias("ts"), *columns.split())
 
 
 def feed_buckets(feed: DataFrame, frame=None, *, approx: bool = False, lg_k: int = 14) -> DataFrame:
     """Per feed bucket: distinct users, view/like rows and view/like rows with a user."""
-    is_view = F.col("action") == "view"
-    is_like = F.col("action") == "like"
     return (
-        _framed(feed, frame)
-        .select(bucket_start("time").alias("ts"), "user_id", "action")
+        _bucketed(feed, frame, "user_id action")
         .groupBy("ts")
         .agg(
-            _users(approx, lg_k).cast("long").alias("users"),
-            count_where(is_view).alias("view_rows"),
-            F.count(F.when(is_view, F.col("user_id"))).cast("long").alias("views"),
-            count_where(is_like).alias("like_rows"),
-            F.count(F.when(is_like, F.col("user_id"))).cast("long").alias("likes"),
+            F.expr(f"CAST({_users(approx, lg_k)} AS BIGINT) AS users"),
+            F.expr("count_if(coalesce(action = 'view', false)) AS view_rows"),
+            F.expr("count(CASE WHEN action = 'view' THEN user_id END) AS views"),
+            F.expr("count_if(coalesce(action = 'like', false)) AS like_rows"),
+            F.expr("count(CASE WHEN action = 'like' THEN user_id END) AS likes"),
         )
     )
 
@@ -59,48 +62,44 @@ def feed_buckets(feed: DataFrame, frame=None, *, approx: bool = False, lg_k: int
 def message_buckets(messages: DataFrame, frame=None, *, approx: bool = False, lg_k: int = 14) -> DataFrame:
     """Per message bucket: distinct senders and messages with a sender."""
     return (
-        _framed(messages, frame)
-        .select(bucket_start("time").alias("ts"), "user_id")
+        _bucketed(messages, frame, "user_id")
         .groupBy("ts")
-        .agg(_users(approx, lg_k).cast("long").alias("users"), F.count("user_id").cast("long").alias("messages"))
+        .agg(F.expr(f"CAST({_users(approx, lg_k)} AS BIGINT) AS users"), F.expr("count(user_id) AS messages"))
     )
 
 
-def _point(metric: str, value: Column, present: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(metric).alias("metric"),
-        value.cast("double").alias("value"),
-        (F.lit(True) if present is None else present).alias("present"),
+# Per metric: its value from the bucket aggregate and whether the bucket belongs to
+# its series (views and likes only where a row of that action exists).
+FEED_POINTS = (
+    ("feed_users", "users", "true"),
+    ("views", "views", "view_rows > 0"),
+    ("likes", "likes", "like_rows > 0"),
+    ("ctr", "rint(try_divide(CAST(likes AS DOUBLE), CAST(views AS DOUBLE)) * 100.0) / 100.0 + 0.0", "true"),
+)
+MESSAGE_POINTS = (("message_users", "users", "true"), ("messages", "messages", "true"))
+
+
+def _points_expr(points) -> str:
+    structs = ", ".join(
+        f"named_struct('metric', '{m}', 'value', CAST({v} AS DOUBLE), 'present', {p})" for m, v, p in points
     )
+    return f"explode(array({structs})) AS p"
 
 
 def feed_points(buckets: DataFrame) -> DataFrame:
     """Unpivot feed buckets into the four feed metrics, each with its own buckets."""
-    points = F.array(
-        _point("feed_users", F.col("users")),
-        _point("views", F.col("views"), F.col("view_rows") > 0),
-        _point("likes", F.col("likes"), F.col("like_rows") > 0),
-        _point("ctr", round_half_even(ratio("likes", "views"), 2)),
-    )
-    return _long(buckets, points)
+    return _long(buckets, FEED_POINTS)
 
 
 def message_points(buckets: DataFrame) -> DataFrame:
-    points = F.array(_point("message_users", F.col("users")), _point("messages", F.col("messages")))
-    return _long(buckets, points)
+    return _long(buckets, MESSAGE_POINTS)
 
 
-def _long(buckets: DataFrame, points: Column) -> DataFrame:
+def _long(buckets: DataFrame, points) -> DataFrame:
     return (
-        buckets.select("ts", F.explode(points).alias("p"))
+        buckets.selectExpr("ts", _points_expr(points))
         .where("p.present")
-        .select(
-            F.col("p.metric").alias("metric"),
-            "ts",
-            F.to_date("ts").alias("date"),
-            slot_label("ts").alias("hm"),
-            F.col("p.value").alias("value"),
-        )
+        .selectExpr("p.metric AS metric", "ts", "to_date(ts) AS date", "date_format(ts, 'HH:mm') AS hm", "p.value AS value")
     )
 
 

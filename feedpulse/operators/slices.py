@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import gender_label, iso_midnight_text
+from feedpulse.functions.columns import GENDER_LABELS, iso_midnight_text
 from feedpulse.sources.schemas import MEASURES
 
 DIMENSIONS = ("age", "gender", "os")
 
 
-def dimension_value(dimension: str, gender_labels: dict[int, str] | None = None):
-    """The text a dimension's value is stored under in ``metric``."""
-    if dimension == "gender":
-        return gender_label("gender", gender_labels)
-    return F.col(dimension).cast("string")
+def dimension_value(dimension: str, gender_labels: dict[int, str] | None = None) -> str:
+    """SQL for the text a dimension's value is stored under in ``metric``."""
+    if dimension != "gender":
+        return f"CAST(`{dimension}` AS STRING)"
+    labels = GENDER_LABELS if gender_labels is None else gender_labels
+    cases = " ".join(f"WHEN {int(code)} THEN '{label}'" for code, label in labels.items())
+    return f"CASE gender {cases} ELSE CAST(gender AS STRING) END" if cases else "CAST(gender AS STRING)"
 
 
 def slices(
@@ -31,20 +33,14 @@ def slices(
     gender_labels: dict[int, str] | None = None,
 ) -> DataFrame:
     """``dimension, metric, event_day`` and the six summed measures, one row per value."""
-    expanded = activity.select(
-        "event_day",
-        *MEASURES,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(d).alias("dimension"), dimension_value(d, gender_labels).alias("metric"))
-                    for d in dimensions
-                ]
-            )
-        ).alias("d"),
-    ).where(F.col("d.metric").isNotNull())
+    values = ", ".join(
+        f"named_struct('dimension', '{d}', 'metric', {dimension_value(d, gender_labels)})" for d in dimensions
+    )
+    expanded = activity.selectExpr("event_day", *MEASURES, f"explode(array({values})) AS d").where(
+        "d.metric IS NOT NULL"
+    )
     return expanded.groupBy(F.col("d.dimension").alias("dimension"), F.col("d.metric").alias("metric"), "event_day").agg(
-        *[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in MEASURES]
+        *[F.expr(f"CAST(coalesce(sum({m}), 0) AS BIGINT) AS {m}") for m in MEASURES]
     )
 
 

@@ -55,7 +55,7 @@ def conform(
     """
     renames = renames or {}
     by_name = {f.name: f for f in df.schema.fields}
-    cols = []
+    exprs = []
     problems = []
     for field in schema.fields:
         source_name = next((s for s, d in renames.items() if d == field.name and s in by_name), field.name)
@@ -68,15 +68,16 @@ def conform(
                 f"column {source_name!r} is {src.dataType.simpleString()}, declared {field.dataType.simpleString()}"
             )
             continue
-        c = F.col(f"`{source_name}`")
+        ref = f"`{source_name}`"
         if src.dataType != field.dataType:
-            c = c.cast(field.dataType)
-        cols.append(c.alias(field.name))
+            ref = f"CAST({ref} AS {field.dataType.simpleString()})"
+        exprs.append(f"{ref} AS `{field.name}`")
     if problems:
         raise SchemaMismatch("; ".join(problems))
     if day_partition and day_partition in by_name:
-        cols.append(F.col(f"`{day_partition}`").cast("date").alias(DAY_COLUMN))
-    return df.select(*cols)
+        exprs.append(f"CAST(`{day_partition}` AS DATE) AS `{DAY_COLUMN}`")
+    # One expression list: a single call builds the whole projection.
+    return df.selectExpr(*exprs)
 
 
 def conform_feed(df: DataFrame, day_partition: str | None = None) -> DataFrame:
