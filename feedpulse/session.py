@@ -7,12 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on: UTC wall-clock days, adaptive execution (coalescing,
-# skew-join splitting, runtime broadcast of small sides) and no web UI.
+# Settings the jobs rely on: UTC wall-clock days, adaptive execution (shuffle
+# partitions coalesced to the advisory size rather than to the core count, skew-join
+# splitting, runtime broadcast of small sides) and no web UI.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
 }
