@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import ratio, round_half_even
 from feedpulse.sources.schemas import VERDICT_COLUMNS
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -142,21 +141,20 @@ def judge_latest(series: DataFrame, rules: DataFrame, *, min_history: int = 1) -
     ``days * 96`` rows) marks the latest bucket, and an aggregate on the same
     partitioning takes the current value and the quartiles of the marked history.
     """
-    per_metric = Window.partitionBy("metric")
-    framed = _with_rules(series, rules).withColumn(
-        "cur", F.max_by(F.struct("ts", "hm", "value"), "ts").over(per_metric)
+    framed = _with_rules(series, rules).selectExpr(
+        "*", "max_by(named_struct('ts', ts, 'hm', hm, 'value', value), ts) OVER (PARTITION BY metric) AS cur"
     )
     aggs = history_stats("CASE WHEN hm = cur.hm AND ts < cur.ts THEN value END")
     judged = framed.groupBy("metric").agg(
-        F.first("cur").alias("cur"),
-        F.first("k_low").alias("k_low"),
-        F.first("k_high").alias("k_high"),
-        F.first("fence_digits").alias("fence_digits"),
+        F.expr("first(cur) AS cur"),
+        F.expr("first(k_low) AS k_low"),
+        F.expr("first(k_high) AS k_high"),
+        F.expr("first(fence_digits) AS fence_digits"),
         *[f.alias(name) for name, f in aggs.items()],
     )
-    judged = judged.select(
-        "metric", F.col("cur.ts").alias("ts"), F.col("cur.value").alias("value"), "k_low", "k_high", "fence_digits",
-        F.col("n_history").cast("long").alias("n_history"), "qs", "qs_scaled",
+    judged = judged.selectExpr(
+        "metric", "cur.ts AS ts", "cur.value AS value", "k_low", "k_high", "fence_digits",
+        "CAST(n_history AS BIGINT) AS n_history", "qs", "qs_scaled",
     )
     return verdict(judged, min_history=min_history).select(*VERDICT_COLUMNS)
 

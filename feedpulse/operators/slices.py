@@ -72,28 +72,21 @@ def totals_check(activity: DataFrame, day, dimensions: tuple[str, ...] = DIMENSI
     """
     aggs = []
     for d in dimensions:
-        present = F.col(d).isNotNull()
-        aggs += [F.coalesce(F.sum(F.when(present, F.col(m))), F.lit(0)).cast("long").alias(f"{d}__{m}") for m in MEASURES]
-        aggs.append(F.count_if(~present).cast("long").alias(f"{d}__dropped_rows"))
-    totals = activity.agg(*aggs)
-    equal = F.lit(True)
-    for m in MEASURES:
-        for d in dimensions[1:]:
-            equal = equal & (F.col(f"{dimensions[0]}__{m}") == F.col(f"{d}__{m}"))
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(d).alias("dimension"),
-                *[F.col(f"{d}__{m}").alias(m) for m in MEASURES],
-                F.col(f"{d}__dropped_rows").alias("dropped_rows"),
-            )
-            for d in dimensions
-        ]
+        aggs += [f"CAST(coalesce(sum(CASE WHEN {d} IS NOT NULL THEN {m} END), 0) AS BIGINT) AS {d}__{m}" for m in MEASURES]
+        aggs.append(f"count_if({d} IS NULL) AS {d}__dropped_rows")
+    totals = activity.agg(*[F.expr(a) for a in aggs])
+    equal = " AND ".join(f"{dimensions[0]}__{m} = {d}__{m}" for m in MEASURES for d in dimensions[1:]) or "true"
+    rows = ", ".join(
+        "named_struct('dimension', '{d}', {fields}, 'dropped_rows', {d}__dropped_rows)".format(
+            d=d, fields=", ".join(f"'{m}', {d}__{m}" for m in MEASURES)
+        )
+        for d in dimensions
     )
-    return totals.select(F.explode(rows).alias("r"), equal.alias("all_equal")).select(
-        F.col("r.dimension").alias("dimension"),
-        F.lit(day.isoformat()).cast("date").alias("event_day"),
-        *[F.col(f"r.{m}").alias(m) for m in MEASURES],
-        F.col("r.dropped_rows").alias("dropped_rows"),
+    out = totals.selectExpr(f"explode(array({rows})) AS r", f"{equal} AS all_equal")
+    return out.selectExpr(
+        "r.dimension AS dimension",
+        f"DATE '{day.isoformat()}' AS event_day",
+        *[f"r.{m} AS {m}" for m in MEASURES],
+        "r.dropped_rows AS dropped_rows",
         "all_equal",
     )

@@ -9,7 +9,6 @@ everything else must match exactly. Values are never trimmed, recoded or dedupli
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.timeframe import DAY_COLUMN

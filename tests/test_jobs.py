@@ -74,3 +74,15 @@ def test_quality_for_given_days_matches_full_run(spark, sf0001):
     part = quality.log_quality_daily(spark, sf0001, days=days)
     full = quality.log_quality_daily(spark, sf0001).where(F.col("event_day").isin(days))
     assert as_set(part) == as_set(full) and part.count() == 4
+
+
+def test_outbox_templates_keep_quotes_and_backslashes(spark, sf0001):
+    from feedpulse.operators import notifications
+    from feedpulse.sources.logs import rules_from_dir
+
+    verdicts = alerts.alert_scan(spark, sf0001)
+    template = notifications.AlertTemplate(alert="It's %s: %s (%s) \\ done", link="See '%s' at %s")
+    rows = notifications.alert_outbox(verdicts, rules_from_dir(spark, sf0001), template).collect()
+    assert rows, "the default clock yields anomalies on this sample"
+    assert all(r.text.startswith("It's ") and r.text.endswith(" \\ done") for r in rows if r.seq == 1)
+    assert all(r.text.startswith("See '") for r in rows if r.seq > 1)
