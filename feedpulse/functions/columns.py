@@ -48,17 +48,6 @@ def slot_label(ts_col: str | Column) -> Column:
     return F.date_format(col(ts_col), "HH:mm")
 
 
-def gender_label(c: str | Column, labels: dict[int, str] | None = None) -> Column:
-    """Map gender codes to labels; other codes pass through as decimal text."""
-    labels = GENDER_LABELS if labels is None else labels
-    g = col(c)
-    expr = None
-    for code, label in labels.items():
-        expr = F.when(g == code, F.lit(label)) if expr is None else expr.when(g == code, F.lit(label))
-    text = g.cast("string")
-    return text if expr is None else expr.otherwise(text)
-
-
 def iso_midnight_text(day_col: str | Column) -> Column:
     """A date as ISO-8601 text at midnight: ``YYYY-MM-DDT00:00:00``."""
     return F.date_format(col(day_col).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss")

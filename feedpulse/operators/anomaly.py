@@ -53,7 +53,7 @@ def history_stats(value: str) -> dict[str, Column]:
 
     Plain aggregate functions, usable in ``groupBy().agg`` and over a window frame.
     """
-    qs = "array(0.25, 0.5, 0.75)"
+    qs = "array(" + ", ".join(str(q) for q in QUARTILES) + ")"
     scaled = f"({value}) * pow(10.0, CAST(coalesce(fence_digits, 0) AS DOUBLE))"
     snapped = f"CASE WHEN abs({scaled} - rint({scaled})) < 1e-6 THEN rint({scaled}) ELSE {scaled} END"
     return {

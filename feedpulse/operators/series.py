@@ -25,8 +25,6 @@ from feedpulse.functions.timeframe import BUCKET_MINUTES, ntz, within
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
 MESSAGE_METRICS = ("message_users", "messages")
 METRICS = ("feed_users", "message_users", "views", "likes", "ctr", "messages")
-COUNT_METRICS = tuple(m for m in METRICS if m != "ctr")
-LONG_COLUMNS = ("metric", "ts", "date", "hm", "value")
 
 
 def _framed(log: DataFrame, frame) -> DataFrame:

@@ -38,7 +38,6 @@ ROW_SCHEMA = T.StructType(
         T.StructField("os", T.StringType()),
     ]
 )
-PROGRESS_SCHEMA = "log string, max_time timestamp_ntz"
 
 
 def _paths(tables_dir: str) -> dict[str, str]:
