@@ -159,23 +159,46 @@ def judge_latest(series: DataFrame, rules: DataFrame, *, min_history: int = 1) -
     return verdict(judged, min_history=min_history).select(*VERDICT_COLUMNS)
 
 
-def judge_every_bucket(series: DataFrame, rules: DataFrame, *, days: int = HISTORY_DAYS, min_history: int = 1) -> DataFrame:
-    """Verdict on every bucket against the same slot on the ``days`` preceding dates.
+def every_bucket_history(series: DataFrame, rules: DataFrame, *, days: int = HISTORY_DAYS) -> DataFrame:
+    """Each bucket with its rule and the statistics of the same slot on the ``days``
+    preceding dates (``n_history``, ``qs``, ``qs_scaled``).
 
     A range frame over the calendar date (not a row frame) so gaps never reach further
     back. Each window partition is one metric and slot: about one row per day.
     """
-    w = (
-        Window.partitionBy("metric", "hm")
-        .orderBy(F.unix_date("date"))
-        .rangeBetween(-days, -1)
-    )
+    w = Window.partitionBy("metric", "hm").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     framed = _with_rules(series, rules)
     aggs = history_stats("value")
-    with_history = framed.select("*", *[f.over(w).alias(name) for name, f in aggs.items()])
+    return framed.select("*", *[f.over(w).alias(name) for name, f in aggs.items()])
+
+
+def judge_every_bucket(series: DataFrame, rules: DataFrame, *, days: int = HISTORY_DAYS, min_history: int = 1) -> DataFrame:
+    """Verdict on every bucket against the same slot on the ``days`` preceding dates."""
+    with_history = every_bucket_history(series, rules, days=days)
     return verdict(with_history, min_history=min_history).select(*VERDICT_COLUMNS)
 
 
+# Candidate IQR multipliers tried by the sweep (the same value for both fences).
+SWEEP_MULTIPLIERS = (1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
+
+
+def multiplier_sweep(series: DataFrame, rules: DataFrame, multipliers=SWEEP_MULTIPLIERS) -> DataFrame:
+    """Per metric and candidate multiplier ``k``: how many buckets the rule would flag.
+
+    The history statistics are computed once; each bucket is then judged once per
+    candidate (``k_low = k_high = k``, the rule's fence rounding kept).
+    """
+    ks = ", ".join(repr(float(k)) for k in multipliers)
+    stats = every_bucket_history(series, rules).selectExpr("*", f"explode(array({ks})) AS k")
+    judged = verdict(stats.withColumns({"k_low": F.col("k"), "k_high": F.col("k")}))
+    return judged.groupBy("metric", "k").agg(
+        F.expr("count(*) AS n_buckets"),
+        F.expr("count_if(n_history > 0 AND value IS NOT NULL) AS n_judged"),
+        F.expr("count_if(direction = 'low') AS n_low"),
+        F.expr("count_if(direction = 'high') AS n_high"),
+    ).selectExpr("*", "round(try_divide(n_low + n_high, n_judged), 4) AS flagged_share")
+
+
 def slot_labels(minutes: int = 15) -> Column:
     """All ``HH:mm`` slot labels of a day, as an array column."""
     n = 24 * 60 // minutes

@@ -132,6 +132,11 @@ def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.judge_every_bucket(full_series(spark, data_dir), rules_from_dir(spark, data_dir))
 
 
+def alert_multiplier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric and candidate multiplier: buckets the backtest would flag, to tune the rules."""
+    return anomaly.multiplier_sweep(full_series(spark, data_dir), rules_from_dir(spark, data_dir))
+
+
 def alert_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric and date: buckets, judged buckets, low and high anomalies, worst deviation."""
     bt = alert_backtest(spark, data_dir)

@@ -238,3 +238,20 @@ ALERT_REPLAY_DAY_SQL = _sql(
     _REPLAY,
     frame="time >= CAST(DATE '$replay_day' - INTERVAL 8 DAY AS TIMESTAMP) AND time < TIMESTAMP '$replay_next 00:00:00'",
 )
+
+ALERT_MULTIPLIER_SWEEP_SQL = _sql(
+    _EVERY_BUCKET
+    + """, c2 AS (
+  SELECT c.* EXCLUDE (k_low, k_high), t.k AS k, t.k AS k_low, t.k AS k_high
+  FROM c CROSS JOIN (VALUES (1.5), (2.0), (2.5), (3.0), (3.5), (4.0)) t(k)
+), v AS ("""
+    + _VERDICT.replace("FROM c\n", "FROM c2\n")
+    + """)
+SELECT metric, k, count(*) AS n_buckets, count(*) FILTER (WHERE n_history > 0 AND value IS NOT NULL) AS n_judged,
+       count(*) FILTER (WHERE direction = 'low') AS n_low, count(*) FILTER (WHERE direction = 'high') AS n_high,
+       round(CAST(count(*) FILTER (WHERE direction <> 'ok') AS DOUBLE)
+             / nullif(count(*) FILTER (WHERE n_history > 0 AND value IS NOT NULL), 0), 4) AS flagged_share
+FROM v GROUP BY metric, k""",
+    frame=WHOLE_LOGS,
+    keys="k,",
+)

@@ -39,3 +39,14 @@ def test_filled_grid_judges_the_last_grid_bucket(spark, sf0001):
     assert all(r.value == 0.0 for r in counts)
     assert all(r.direction in ("ok", "low") for r in counts)
     assert all(r.deviation == 1.0 for r in counts if r.direction == "low")
+
+
+def test_sweep_at_the_rule_multiplier_equals_backtest(spark, sf0001):
+    sweep = {(r.metric, r.k): r for r in alerts.alert_multiplier_sweep(spark, sf0001).collect()}
+    bt = alerts.alert_backtest(spark, sf0001)
+    for metric in ("feed_users", "message_users", "ctr", "messages"):
+        rows = bt.where(F.col("metric") == metric)
+        s = sweep[(metric, 3.0)]
+        assert s.n_buckets == rows.count()
+        assert s.n_low == rows.where("direction = 'low'").count()
+        assert s.n_high == rows.where("direction = 'high'").count()

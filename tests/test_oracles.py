@@ -64,6 +64,7 @@ CASES = {
     "alert_check_job": (jobs.alert_check_job, alerts_sql.ALERT_CHECK_JOB_SQL),
     "alert_backtest": (alerts.alert_backtest, alerts_sql.ALERT_BACKTEST_SQL),
     "alert_backtest_summary": (alerts.alert_backtest_summary, alerts_sql.ALERT_BACKTEST_SUMMARY_SQL),
+    "alert_multiplier_sweep": (alerts.alert_multiplier_sweep, alerts_sql.ALERT_MULTIPLIER_SWEEP_SQL),
     "alert_thresholds": (alerts.alert_thresholds, alerts_sql.ALERT_THRESHOLDS_SQL),
     "alert_replay_day": (jobs.alert_replay_day, alerts_sql.ALERT_REPLAY_DAY_SQL),
 }
