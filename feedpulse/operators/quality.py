@@ -27,33 +27,28 @@ def attribute_conflicts(log: DataFrame, log_name: str) -> DataFrame:
     )
 
 
-def daily_quality(log: DataFrame, log_name: str, invalid) -> DataFrame:
+def daily_quality(log: DataFrame, log_name: str, invalid: str) -> DataFrame:
     """Rows, repeated rows, NULL users, unusable rows and late arrivals per date.
 
     Identical rows are collapsed by one group-by on every column (NULLs equal); the
-    per-date counts are sums over those groups.
+    per-date counts are sums over those groups. ``invalid`` is a SQL condition.
     """
-    late = F.col("received_at") > F.col("time") + F.expr(f"INTERVAL {LATE_AFTER_MINUTES} MINUTES")
-    distinct_rows = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("n"))
-    n = F.col("n")
+    late = f"received_at > time + INTERVAL {LATE_AFTER_MINUTES} MINUTES"
+    distinct_rows = log.groupBy(*log.columns).agg(F.expr("count(*) AS n"))
     return (
-        distinct_rows.groupBy(F.to_date("time").alias("event_day"))
+        distinct_rows.groupBy(F.expr("to_date(time) AS event_day"))
         .agg(
-            F.sum(n).cast("long").alias("n_rows"),
-            (F.sum(n) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-            F.coalesce(F.sum(F.when(F.col("user_id").isNull(), n)), F.lit(0)).cast("long").alias("null_user"),
-            F.coalesce(F.sum(F.when(invalid, n)), F.lit(0)).cast("long").alias("invalid_rows"),
-            F.coalesce(F.sum(F.when(late, n)), F.lit(0)).cast("long").alias("late_rows"),
+            F.expr("CAST(sum(n) AS BIGINT) AS n_rows"),
+            F.expr("CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows"),
+            F.expr("CAST(coalesce(sum(CASE WHEN user_id IS NULL THEN n END), 0) AS BIGINT) AS null_user"),
+            F.expr(f"CAST(coalesce(sum(CASE WHEN {invalid} THEN n END), 0) AS BIGINT) AS invalid_rows"),
+            F.expr(f"CAST(coalesce(sum(CASE WHEN {late} THEN n END), 0) AS BIGINT) AS late_rows"),
         )
-        .select(F.lit(log_name).alias("log"), "event_day", "n_rows", "repeated_rows", "null_user", "invalid_rows", "late_rows")
+        .selectExpr(f"'{log_name}' AS log", "event_day", "n_rows", "repeated_rows", "null_user", "invalid_rows", "late_rows")
     )
 
 
-def feed_invalid():
-    """A feed row is unusable when its action is neither exactly ``view`` nor ``like``."""
-    return ~F.coalesce(F.col("action").isin("view", "like"), F.lit(False))
-
-
-def message_invalid():
-    """A message row is unusable without a receiver."""
-    return F.col("receiver_id").isNull()
+# A feed row is unusable when its action is neither exactly ``view`` nor ``like``.
+FEED_INVALID = "NOT coalesce(action IN ('view', 'like'), false)"
+# A message row is unusable without a receiver.
+MESSAGE_INVALID = "receiver_id IS NULL"

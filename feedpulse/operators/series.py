@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import bucket_start, slot_label
-from feedpulse.functions.timeframe import BUCKET_MINUTES, ntz, within
+from feedpulse.functions.timeframe import BUCKET_MINUTES, sql_ts, within
 
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
 MESSAGE_METRICS = ("message_users", "messages")
@@ -139,9 +139,11 @@ def grid(spark, frame, metrics=METRICS, minutes: int = BUCKET_MINUTES) -> DataFr
     last = end - dt.timedelta(minutes=minutes)
     if last < start:
         return spark.createDataFrame([], "metric string, ts timestamp_ntz")
-    starts = F.sequence(ntz(start), ntz(last), F.expr(f"INTERVAL {minutes} MINUTES"))
-    names = spark.range(1).select(F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
-    return names.select("metric", F.explode(starts).alias("ts"))
+    names = ", ".join(f"'{m}'" for m in metrics)
+    starts = (
+        f"sequence(TIMESTAMP_NTZ '{sql_ts(start)}', TIMESTAMP_NTZ '{sql_ts(last)}', INTERVAL {int(minutes)} MINUTES)"
+    )
+    return spark.range(1).selectExpr(f"explode(array({names})) AS metric").selectExpr("metric", f"explode({starts}) AS ts")
 
 
 def filled_series(long: DataFrame, spark, frame, metrics=METRICS) -> DataFrame:
@@ -151,5 +153,10 @@ def filled_series(long: DataFrame, spark, frame, metrics=METRICS) -> DataFrame:
     """
     g = F.broadcast(grid(spark, frame, metrics))
     joined = g.join(long.select("metric", "ts", "value"), ["metric", "ts"], "left")
-    value = F.when(F.col("metric") == "ctr", F.col("value")).otherwise(F.coalesce("value", F.lit(0.0)))
-    return joined.select("metric", "ts", F.to_date("ts").alias("date"), slot_label("ts").alias("hm"), value.alias("value"))
+    return joined.selectExpr(
+        "metric",
+        "ts",
+        "to_date(ts) AS date",
+        "date_format(ts, 'HH:mm') AS hm",
+        "CASE WHEN metric = 'ctr' THEN value ELSE coalesce(value, 0.0) END AS value",
+    )

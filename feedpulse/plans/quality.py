@@ -25,6 +25,6 @@ def log_quality_daily(spark: SparkSession, data_dir: str, days=None) -> DataFram
     feed, messages = feed_from_dir(spark, data_dir), messages_from_dir(spark, data_dir)
     if days is not None:
         feed, messages = within_days(feed, days), within_days(messages, days)
-    f = quality.daily_quality(feed.drop(DAY_COLUMN), "feed", quality.feed_invalid())
-    m = quality.daily_quality(messages.drop(DAY_COLUMN), "message", quality.message_invalid())
+    f = quality.daily_quality(feed.drop(DAY_COLUMN), "feed", quality.FEED_INVALID)
+    m = quality.daily_quality(messages.drop(DAY_COLUMN), "message", quality.MESSAGE_INVALID)
     return f.unionByName(m)
