@@ -127,3 +127,20 @@ def within_days(log, days, time_col: str = "time"):
     if DAY_COLUMN in log.columns:
         cond = cond & F.col(DAY_COLUMN).isin([date_lit(d) for d in days])
     return log.where(cond)
+
+
+def wall_clock_instant(col: str) -> str:
+    """SQL: a zone-less wall-clock time as the instant with the same UTC wall clock.
+
+    Streaming watermarks and windows need zoned timestamps; this conversion uses no
+    time zone, so windows align to wall-clock midnight whatever the session zone.
+    """
+    return (
+        f"timestamp_micros(unix_date(to_date({col})) * 86400000000L + hour({col}) * 3600000000L"
+        f" + minute({col}) * 60000000L + CAST(extract(SECOND FROM {col}) * 1000000 AS BIGINT))"
+    )
+
+
+def instant_wall_clock(col: str) -> str:
+    """SQL: the inverse of :func:`wall_clock_instant`, back to a zone-less time."""
+    return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, CAST(unix_micros({col}) AS DECIMAL(18, 0)) / 1000000)"

@@ -1,6 +1,7 @@
 """Live 15-minute series and live daily KPIs.
 
-Event time is the log's ``time``; the watermark trails the largest time seen by the
+Event time is the log's ``time`` (a wall-clock time, turned into an instant without
+any time zone); the watermark trails the largest time seen by the
 delay (15 minutes by default), and with two logs the smaller watermark applies.
 A window is emitted once, in append mode, when the watermark passes its end; rows
 whose window has already ended behind the watermark are dropped as late.
@@ -17,31 +18,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.columns import count_where, ctr_pct, ratio, round_half_even, slot_label
+from feedpulse.functions.timeframe import instant_wall_clock, wall_clock_instant
 
 WATERMARK_DELAY = "15 minutes"
 
 
 def _event_rows(feed: DataFrame | None, messages: DataFrame | None, delay: str) -> DataFrame:
-    # Watermarks need a zoned timestamp; the session zone is UTC, so wall clock is kept.
+    # Watermarks need a zoned timestamp: the wall clock is read as UTC, without a zone.
+    event_time = f"{wall_clock_instant('time')} AS event_time"
     parts = []
     if feed is not None:
         parts.append(
-            feed.select(
-                F.lit("feed").alias("log"),
-                F.col("time").cast("timestamp").alias("event_time"),
-                "user_id",
-                (F.col("action") == "view").alias("is_view"),
-                (F.col("action") == "like").alias("is_like"),
+            feed.selectExpr(
+                "'feed' AS log", event_time, "user_id", "action = 'view' AS is_view", "action = 'like' AS is_like"
             ).withWatermark("event_time", delay)
         )
     if messages is not None:
         parts.append(
-            messages.select(
-                F.lit("message").alias("log"),
-                F.col("time").cast("timestamp").alias("event_time"),
-                "user_id",
-                F.lit(None).cast("boolean").alias("is_view"),
-                F.lit(None).cast("boolean").alias("is_like"),
+            messages.selectExpr(
+                "'message' AS log", event_time, "user_id", "CAST(NULL AS BOOLEAN) AS is_view",
+                "CAST(NULL AS BOOLEAN) AS is_like",
             ).withWatermark("event_time", delay)
         )
     out = parts[0]
@@ -91,7 +87,7 @@ def metric_stream(
         point("message_users", F.col("users"), ~is_feed),
         point("messages", F.col("user_rows"), ~is_feed),
     )
-    ts = F.col("w.start").cast("timestamp_ntz")
+    ts = F.expr(instant_wall_clock("w.start"))
     return (
         totals.select(ts.alias("ts"), F.explode(points).alias("p"))
         .where("p.present")
@@ -109,7 +105,7 @@ def daily_kpi_stream(feed: DataFrame, *, delay: str = WATERMARK_DELAY) -> DataFr
     """DAU, views, likes and CTR percentage per closed day of the feed stream."""
     totals = window_totals(_event_rows(feed, None, delay), "1 day")
     return totals.select(
-        F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("event_day"),
+        F.to_date(F.expr(instant_wall_clock("w.start"))).alias("event_day"),
         F.col("users").alias("dau"),
         F.col("view_rows").alias("views"),
         F.col("like_rows").alias("likes"),

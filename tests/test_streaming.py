@@ -112,3 +112,18 @@ def test_slices_stream_publishes_closed_days(spark, scratch):
     assert got[("20", 1)] == (1, 2, 0, 0, 0, 0)
     assert got[("30", 1)] == (0, 0, 2, 2, 0, 0)
     assert got[("famale", 1)] == (1, 2, 0, 0, 0, 0) and got[("Android", 1)] == (0, 0, 2, 2, 0, 0)
+
+
+def test_daily_stream_days_follow_wall_clock_in_any_session_zone(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        feed_file(spark, scratch, 0, [(1, "view", "00:10"), (2, "like", "23:50")])
+        day2 = spark.createDataFrame([(9, 1, "view", t("00:30", 2), 0, 20, "iOS", "c", t("00:30", 2))], FEED)
+        day2.coalesce(1).write.parquet(f"{scratch}/feed/arrival=001")
+        feed = sources.read_feed_stream(spark, f"{scratch}/feed", max_files_per_trigger=1)
+        q = metrics.write_append(metrics.daily_kpi_stream(feed), f"{scratch}/out", f"{scratch}/cp")
+        q.awaitTermination()
+        rows = spark.read.parquet(f"{scratch}/out").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [(r.event_day.day, r.dau, r.views, r.likes) for r in rows] == [(1, 2, 1, 1)]
