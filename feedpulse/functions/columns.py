@@ -43,14 +43,24 @@ def bucket_start(time_col: str | Column, minutes: int = BUCKET_MINUTES) -> Colum
     return F.window(col(time_col), f"{minutes} minutes").start
 
 
-def slot_label(ts_col: str | Column) -> Column:
+def slot_sql(ts: str) -> str:
+    """SQL: time of day of a bucket as ``HH:mm``.
+
+    Built from ``hour`` and ``minute``, which read a zone-less time as it is;
+    ``date_format`` would pass it through the session time zone and relabel buckets
+    inside a daylight-saving gap.
+    """
+    return f"format_string('%02d:%02d', hour({ts}), minute({ts}))"
+
+
+def slot_label(ts_col: str) -> Column:
     """Time of day of a bucket as ``HH:mm``."""
-    return F.date_format(col(ts_col), "HH:mm")
+    return F.expr(slot_sql(ts_col))
 
 
-def iso_midnight_text(day_col: str | Column) -> Column:
-    """A date as ISO-8601 text at midnight: ``YYYY-MM-DDT00:00:00``."""
-    return F.date_format(col(day_col).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss")
+def iso_midnight_text(day_col: str) -> Column:
+    """A date as ISO-8601 text at midnight: ``YYYY-MM-DDT00:00:00`` (no time zone involved)."""
+    return F.expr(f"concat(CAST({day_col} AS STRING), 'T00:00:00')")
 
 
 def count_where(cond: Column) -> Column:

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import bucket_start, slot_label
+from feedpulse.functions.columns import bucket_start, slot_label, slot_sql
 from feedpulse.functions.timeframe import BUCKET_MINUTES, sql_ts, within
 
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
@@ -97,7 +97,7 @@ def _long(buckets: DataFrame, points) -> DataFrame:
     return (
         buckets.selectExpr("ts", _points_expr(points))
         .where("p.present")
-        .selectExpr("p.metric AS metric", "ts", "to_date(ts) AS date", "date_format(ts, 'HH:mm') AS hm", "p.value AS value")
+        .selectExpr("p.metric AS metric", "ts", "to_date(ts) AS date", f"{slot_sql('ts')} AS hm", "p.value AS value")
     )
 
 
@@ -157,6 +157,6 @@ def filled_series(long: DataFrame, spark, frame, metrics=METRICS) -> DataFrame:
         "metric",
         "ts",
         "to_date(ts) AS date",
-        "date_format(ts, 'HH:mm') AS hm",
+        f"{slot_sql('ts')} AS hm",
         "CASE WHEN metric = 'ctr' THEN value ELSE coalesce(value, 0.0) END AS value",
     )

@@ -86,3 +86,26 @@ def test_matches_duckdb(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb_on_odd_rows(spark, odd, name):
     check(spark, odd, name)
+
+
+@pytest.mark.parametrize(
+    "name", ["alert_backtest", "alert_thresholds", "daily_slices", "daily_slices_all_days", "series_users_approx"]
+)
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    # A zone with a daylight-saving gap inside the sample month (2025-03-09 02:00-03:00).
+    if name not in CASES:
+        run = getattr(alerts, name)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        want = sorted(rows_of(run(spark, sf001)), key=repr)
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        try:
+            got = sorted(rows_of(run(spark, sf001)), key=repr)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == want
+        return
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        check(spark, sf001, name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
