@@ -106,7 +106,8 @@ def daily_slices_history(
     """Upsert the slice table per day for every run in ``as_ofs`` (any order, repeats allowed).
 
     All runs are computed in one job over the union of their days; each day's
-    partition is then replaced, so other days stay as they are.
+    partition is then replaced (a day without log rows is left empty), so other days
+    stay as they are.
     """
     as_ofs = backfill_as_ofs(spark) if as_ofs is None else as_ofs
     target = target or f"{run_folder(spark, 'slice_history')}/table"
@@ -114,7 +115,8 @@ def daily_slices_history(
     feed, messages = feed_from_dir(spark, data_dir), messages_from_dir(spark, data_dir)
     if days:
         act = activity.user_activity(within_days(feed, days), within_days(messages, days), None)
-        tables.replace_days(slices.as_stored(slices.slices(act)), target, "event_day")
+        shared_root(spark)
+        tables.replace_days(slices.as_stored(slices.slices(act)), target, "event_day", days)
     return tables.read_days(spark, target, SLICE_TABLE_SCHEMA)
 
 

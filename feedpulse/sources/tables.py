@@ -64,15 +64,29 @@ def read_latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(f"{root}/{SNAPSHOT_COLUMN}={sid}")
 
 
-def replace_days(df: DataFrame, root: str, day_column: str) -> None:
-    """Overwrite the day partitions of ``root`` that ``df`` has rows for; keep the others."""
+def replace_days(df: DataFrame, root: str, day_column: str, days=None) -> None:
+    """Overwrite the day partitions of ``root`` that ``df`` has rows for; keep the others.
+
+    With ``days`` (dates), those days are replaced even when ``df`` has no rows for
+    them: they are left holding no rows. ``df`` is then materialized in the shared
+    checkpoint folder first, so pass it only for small per-day results.
+    """
+    staged = df.withColumn(DAY_PARTITION, F.to_date(day_column).cast("string"))
+    present = None
+    if days is not None:
+        staged = staged.checkpoint(eager=True)
+        present = {r[0] for r in staged.select(DAY_PARTITION).distinct().collect()}
     (
-        df.withColumn(DAY_PARTITION, F.to_date(day_column).cast("string"))
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_PARTITION)
         .parquet(root)
     )
+    if days is None:
+        return
+    empty = df.sparkSession.createDataFrame([], df.schema)
+    for d in sorted({d.isoformat() for d in days} - present):
+        empty.write.mode("overwrite").parquet(f"{root}/{DAY_PARTITION}={d}")
 
 
 def read_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -86,3 +86,24 @@ def test_outbox_templates_keep_quotes_and_backslashes(spark, sf0001):
     assert rows, "the default clock yields anomalies on this sample"
     assert all(r.text.startswith("It's ") and r.text.endswith(" \\ done") for r in rows if r.seq == 1)
     assert all(r.text.startswith("See '") for r in rows if r.seq > 1)
+
+
+def test_slice_history_empties_a_day_without_rows(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from feedpulse.sources import tables
+    from feedpulse.sources.schemas import SLICE_TABLE_SCHEMA
+
+    target = f"{scratch}/history"
+    jobs.daily_slices_history(spark, sf0001, ["2025-03-21 06:00:00", "2025-03-22 06:00:00"], target=target)
+    stale = tables.read_days(spark, target, SLICE_TABLE_SCHEMA).where(F.to_date("event_day") == dt.date(2025, 3, 20))
+    assert stale.count() > 0
+    # recomputed from a copy of the logs without that day, the day must come back empty
+    empty_logs = f"{scratch}/empty"
+    for t in ("feed_actions", "message_actions"):
+        spark.read.parquet(f"{sf0001}/{t}.parquet").where(F.to_date("time") != dt.date(2025, 3, 20)).write.parquet(
+            f"{empty_logs}/{t}.parquet"
+        )
+    out = jobs.daily_slices_history(spark, empty_logs, ["2025-03-21 06:00:00"], target=target)
+    days = {r[0] for r in out.select(F.to_date("event_day")).distinct().collect()}
+    assert dt.date(2025, 3, 20) not in days and dt.date(2025, 3, 21) in days
