@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedpulse.operators import anomaly, notifications
 from feedpulse.sources import tables
 from feedpulse.sources.schemas import OUTBOX_KEYS, OUTBOX_SCHEMA
+from feedpulse.streaming import sources
 
 BUCKET_SCHEMA = T.StructType(
     [
@@ -81,6 +82,7 @@ def start(
     *,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run :func:`handle_batch` on every micro-batch of the closed-bucket stream."""
     writer = (
@@ -89,7 +91,8 @@ def start(
         .foreachBatch(lambda df, batch_id: handle_batch(df, rules, tables_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with sources.state_partitions(bucket_stream.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:

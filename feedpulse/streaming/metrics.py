@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.columns import count_where, ctr_pct, ratio, round_half_even, slot_label
 from feedpulse.functions.timeframe import instant_wall_clock, wall_clock_instant
+from feedpulse.streaming import sources
 
 WATERMARK_DELAY = "15 minutes"
 
@@ -114,8 +115,12 @@ def daily_kpi_stream(feed: DataFrame, *, delay: str = WATERMARK_DELAY) -> DataFr
 
 
 def write_append(stream: DataFrame, output_path: str, checkpoint_path: str, *, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Append the stream to Parquet at ``output_path``; the checkpoint makes it exactly once."""
+                 processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Append the stream to Parquet at ``output_path``; the checkpoint makes it exactly once.
+
+    ``state_partitions`` sets the shuffle and state partitions of a new query.
+    """
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start(output_path)
+    with sources.state_partitions(stream.sparkSession, state_partitions):
+        return writer.start(output_path)

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedpulse.operators import activity, slices
 from feedpulse.sources import tables
 from feedpulse.sources.schemas import SLICE_TABLE_SCHEMA
+from feedpulse.streaming import sources
 
 DELAY = dt.timedelta(minutes=15)
 ROW_SCHEMA = T.StructType(
@@ -89,14 +90,16 @@ def handle_batch(batch: DataFrame, batch_id: int, tables_dir: str, delay: dt.tim
 
 
 def start(feed: DataFrame, messages: DataFrame, tables_dir: str, checkpoint_path: str, *,
-          available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+          available_now: bool = True, processing_time: str = "1 minute",
+          state_partitions: int | None = None) -> StreamingQuery:
     writer = (
         combined_rows(feed, messages)
         .writeStream.option("checkpointLocation", checkpoint_path)
         .foreachBatch(lambda df, batch_id: handle_batch(df, batch_id, tables_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with sources.state_partitions(feed.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_slices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,3 +37,22 @@ def read_message_stream(
     """New Parquet files of the message log under ``path``, receiver as ``receiver_id``."""
     schema = raw_message_schema(receiver_column)
     return conform_messages(_reader(spark, schema, max_files_per_trigger).parquet(path))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a stream with ``n`` shuffle (and so state-store) partitions.
+
+    A streaming query keeps the partition count it first ran with, taken from the
+    session when it starts; the session setting is restored right after.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
