@@ -127,3 +127,14 @@ def test_daily_stream_days_follow_wall_clock_in_any_session_zone(spark, scratch)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [(r.event_day.day, r.dau, r.views, r.likes) for r in rows] == [(1, 2, 1, 1)]
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch):
+    feed_file(spark, scratch, 0, [(1, "view", "10:01"), (2, "view", "11:40")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    feed = sources.read_feed_stream(spark, f"{scratch}/feed")
+    q = metrics.write_append(metrics.daily_kpi_stream(feed), f"{scratch}/out", f"{scratch}/cp", state_partitions=3)
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    ops = [op for p in q.recentProgress for op in p.get("stateOperators", [])]
+    assert ops and all(op["numShufflePartitions"] == 3 for op in ops)
