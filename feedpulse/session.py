@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC wall-clock days, adaptive execution (shuffle
 # partitions coalesced to the advisory size rather than to the core count, skew-join
@@ -36,19 +36,25 @@ def build_session(app: str = "feedpulse", master: str | None = None, conf: dict[
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When it is unset on a local master, a fresh temporary folder is set as the
-    checkpoint folder; on a cluster an unset value is an error, since a machine-local
-    folder is not visible to the executors.
+    When it is unset on a local master, a fresh temporary folder becomes the checkpoint
+    folder; on a cluster an unset value is an error, since a machine-local folder is not
+    visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="feedpulse-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="feedpulse-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, where it outlives lost executors."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
