@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -104,3 +106,13 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words
         value *= (mix64(np.arange(int(place.max()) + 1, dtype=_U64)) | _U64(1))[place]
         code = mix64(np.add.reduceat(value, start - start[0]))
     return Words(data, first, start, end, code)
+
+
+def text_slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with few megabytes of text each; a longer text comes alone."""
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64)
+    run = np.cumsum(sizes) // most_bytes
+    cuts = np.flatnonzero(np.diff(run)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+        if end > start:
+            yield batch.slice(start, end - start)
