@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
@@ -47,24 +47,40 @@ def _needed(n: int, pct: int) -> int:
     return -(-n * pct // 100)
 
 
-def _prefix(shingles: np.ndarray, levels: CountLevels, pct: int) -> tuple[np.ndarray, int]:
-    """The shingles to look a document up by, rarest first, and how many of them a partner shares.
+def _prefix(shingles: np.ndarray, levels: CountLevels, pct: int) -> tuple[np.ndarray, dict[str, int]]:
+    """The shingles to look a document up by, rarest first, and what is known of its partners.
 
     Two similar sets share ``m`` of their first ``n - needed + m`` shingles for every ``m``. A
     longer prefix costs more postings, but lets fewer partners pass; the estimated sizes of the
     posting lists decide how far to go.
     """
-    rank = np.zeros(len(shingles), np.int8)
+    n = len(shingles)
+    rank = np.zeros(n, np.int8)
     for level in LEVELS:
         rank += levels.at_least(shingles, level)
     order = np.lexsort((shingles, rank))
     ranked = np.array([0, *LEVELS])[rank[order]]
-    base = len(shingles) - _needed(len(shingles), pct)
-    matches = np.arange(1, min(MOST_MATCHES, len(shingles) - base) + 1)
+    base = n - _needed(n, pct)
+    matches = np.arange(1, min(MOST_MATCHES, n - base) + 1)
     postings = np.cumsum(ranked)[base + matches - 1]
     best = int(matches[np.argmin(postings * (1 + VERIFY_COST / matches**2))])
     chosen = order[: base + best]
-    return shingles[chosen[rank[chosen] > 0]], best  # shingles of one document only find nobody
+    return shingles[chosen[rank[chosen] > 0]], {  # a shingle of one document only finds nobody
+        "n": n,
+        "matches": best,
+        "rest": n - base - best,
+        # Shingles that occur nowhere else leave room for partners up to this size only.
+        "largest": (100 + pct) * int(np.count_nonzero(rank)) // pct - n,
+        "common": int(1000 * rank.sum(dtype=np.int64) // n),
+    }
+
+
+def _sizes_fit(other: str, pct: int, own: str = "") -> Column:
+    """Whether two sets can be similar by their sizes and by the shingles only they have."""
+    return F.expr(
+        f"100 * least({own}n, {other}.n) >= {pct} * greatest({own}n, {other}.n)"
+        f" and {own}n <= {other}.largest and {other}.n <= {own}largest"
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, pct: int) -> DataFrame:
@@ -129,32 +145,34 @@ def group_near_copies(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for code, shingles in zip(batch["code"].to_pylist(), batch["shingles"]):
-                shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
-                prefix, matches = _prefix(shingles, levels.value, similarity_pct)
-                found.append((prefix.view(np.int64), code, len(shingles), matches))
-            lengths = [len(x[0]) for x in found]
-            columns = [np.concatenate([x[0] for x in found])] if found else [np.zeros(0, np.int64)]
-            columns += [np.repeat(np.array([x[k] for x in found], np.int64), lengths) for k in (1, 2, 3)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "code", "n", "matches"])
-
-    postings = checkpointed(sets.mapInArrow(prefixes, "shingle long, code long, n long, matches long"))
+            if not len(batch):
+                continue
+            found = [_prefix(np.frombuffer(x.as_buffer(), np.uint64), levels.value, similarity_pct) for x in batch["shingles"]]
+            lengths = [len(prefix) for prefix, _ in found]
+            columns = {"shingle": np.concatenate([prefix for prefix, _ in found]).view(np.int64)}
+            columns["code"] = np.repeat(np.asarray(batch["code"]), lengths)
+            for name in found[0][1]:
+                columns[name] = np.repeat(np.array([facts[name] for _, facts in found], np.int64), lengths)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    facts = "n long, matches long, rest long, largest long, common long"
+    postings = checkpointed(sets.mapInArrow(prefixes, f"shingle long, code long, {facts}"))
     links = None
     groups = sets.select(F.col("code").alias("id"), F.col("code").alias("component"))
     attempt, last = 0, False
     while True:
         # Lists whose documents are all in one group already have nothing left to find.
         placed = postings.join(groups, postings["code"] == groups["id"]).drop("id")
+        # The original of edited copies has the fewest shingles of its own, so most copies match it.
+        first = F.struct("common", "code") if attempt == 0 else F.xxhash64(F.lit(attempt), "component", "code")
         lists = placed.groupBy("shingle").agg(
-            F.min_by(F.struct("code", "component", "n"), F.xxhash64(F.lit(attempt), "component", "code")).alias("other"),
+            F.max_by(F.struct("code", "component", "n", "largest"), first).alias("other"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         ).where("low != high")
         if not last:
             met = placed.join(lists, "shingle").where("component != other.component")
-            fits = f"100 * least(n, other.n) >= {similarity_pct} * greatest(n, other.n)"
-            shared = met.where(fits).groupBy("code", F.col("other.code").alias("partner")).count()
+            shared = met.where(_sizes_fit("other", similarity_pct)).groupBy("code", F.col("other.code").alias("partner")).count()
             pairs = shared.groupBy(F.col("code").alias("a")).agg(F.max_by("partner", F.struct("count", "partner")).alias("b"))
         else:
             left = placed.join(lists.select("shingle"), "shingle")
@@ -162,13 +180,18 @@ def group_near_copies(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT
             apart = (
                 (F.col("x.shingle") == F.col("y.shingle"))
                 & (F.col("x.component") < F.col("y.component"))
-                & F.expr(f"100 * least(x.n, y.n) >= {similarity_pct} * greatest(x.n, y.n)")
+                & _sizes_fit("y", similarity_pct, "x.")
             )
+            # Shared shingles outside the prefixes are at most as many as the longer rest holds.
+            most = F.count("*") + F.max(F.greatest("x.rest", "y.rest"))
             pairs = (
                 x.join(y, apart)
                 .groupBy(F.col("x.code").alias("a"), F.col("y.code").alias("b"))
-                .agg(F.count("*").alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("least_shared"))
-                .where("shared >= least_shared")
+                .agg(
+                    (F.count("*") >= F.max(F.least("x.matches", "y.matches"))).alias("enough"),
+                    ((100 + similarity_pct) * most >= similarity_pct * F.max(F.col("x.n") + F.col("y.n"))).alias("possible"),
+                )
+                .where("enough and possible")
                 .select("a", "b")
             )
         found = checkpointed(_verified(pairs, sets, similarity_pct))
