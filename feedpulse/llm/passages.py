@@ -41,7 +41,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, sketch_bits
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch, most_bytes=16 << 20):
+            for rows in text_slices(batch, most_bytes=4 << 20):
                 hashes, at = split_words(rows["text"]).windows(window)
                 where = np.flatnonzero(levels.value.at_least(hashes, 2))
                 found, first, n = np.unique(hashes[where], return_index=True, return_counts=True)

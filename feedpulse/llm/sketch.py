@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _U64 = np.uint64
-_FLUSH = 4 << 20  # hashes that a task gathers before it hands on a sketch
+_FLUSH = 2 << 20  # hashes that a task gathers before it hands on a sketch
 _SCHEMA = "part int, cells binary, counts binary"
 
 

@@ -108,7 +108,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words
     return Words(data, first, start, end, code)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with few megabytes of text each; a longer text comes alone."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64)
     run = np.cumsum(sizes) // most_bytes
