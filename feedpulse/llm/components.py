@@ -11,16 +11,20 @@ from feedpulse.session import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` of everything that occurs in ``links`` (``a``, ``b``).
 
-    In every step each node joins its lowest neighbour and the links are drawn anew between
-    the joined nodes, at most half as many as before. All steps run as joins on tables in the
-    shared folder, so nothing of the size of the links reaches the driver.
+    In every step each node joins whichever of itself and its neighbours has the lowest random
+    number, and the links are drawn anew between the joined nodes. That leaves about half of
+    the nodes each time, also on long chains. All steps run as joins on tables in the shared
+    folder, so nothing of the size of the links reaches the driver. ``component`` is the id of
+    one member.
     """
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     open_links = checkpointed(both.where("a != b").distinct())
-    labels = None
+    labels, step = None, 0
     while not open_links.isEmpty():
-        lowest = open_links.groupBy("a").agg(F.min("b").alias("low"))
-        lowest = checkpointed(lowest.select("a", F.least("a", "low").alias("low")))
+        step += 1
+        drawn = [F.struct(F.xxhash64(F.lit(step), c).alias("number"), F.col(c).alias("id")) for c in ("a", "b")]
+        lowest = open_links.groupBy("a").agg(F.least(F.min(drawn[0]), F.min(drawn[1]))["id"].alias("low"))
+        lowest = checkpointed(lowest)
         if labels is None:
             labels = lowest.select(F.col("a").alias("id"), F.col("low").alias("component"))
         else:

@@ -115,7 +115,7 @@ def _region(path: str) -> str:
         if part.split(".")[0] in ARTICLE:
             return "/".join(parts[: at + 1])
     if parts[-1].split(".")[0] in ("div", "section", "td"):
-        return path
+        return f"{path}/"  # text of its own, apart from the paragraphs inside
     return "/".join(parts[:-1]) or path
 
 

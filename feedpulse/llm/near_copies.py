@@ -20,7 +20,7 @@ SIMILARITY_PCT = 80
 LEVELS = (2, 16, 128, 1024)
 MOST_MATCHES = 8  # longest extension of a prefix
 VERIFY_COST = 16  # comparing two sets against reading one posting
-ROUNDS = 3  # of comparing with one document per posting list, before all other pairs
+ROUNDS = 2  # of comparing with one document per posting list, before all other pairs
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -157,6 +157,7 @@ def group_near_copies(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT
 
     facts = "n long, matches long, rest long, largest long, common long"
     postings = checkpointed(sets.mapInArrow(prefixes, f"shingle long, code long, {facts}"))
+    levels.destroy()  # all that it was used for is stored
     links = None
     groups = sets.select(F.col("code").alias("id"), F.col("code").alias("component"))
     attempt, last = 0, False

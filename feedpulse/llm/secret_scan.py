@@ -120,9 +120,12 @@ def find_secrets(text: Column) -> Column:
     def spans(found: Column, order: int) -> Column:
         return F.transform(found, lambda m: F.struct(m["start"], F.lit(order).alias("order"), m["end"]))
 
+    def long_enough(least: int):
+        return lambda m: F.length(m["value"]) >= least
+
     known = F.concat(
         *(
-            spans(F.filter(matches(whole, pattern, group), lambda m, n=least: F.length(m["value"]) >= n), order)
+            spans(F.filter(matches(whole, pattern, group), long_enough(least)), order)
             for order, (_, pattern, group, least) in enumerate(FORMS)
         )
     )

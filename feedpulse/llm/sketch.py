@@ -56,13 +56,16 @@ def count_levels(
     """Count all hashes that ``hashes_of`` finds in the rows' batches.
 
     Every task makes sparse sketches of its own rows: one counter for each of 2**32 cells per
-    part that occurs. Equal parts meet and are added up; of the sums only bitmaps of ``2**bits``
-    bits per level go on, whatever the size of the corpus. The more hashes repeat for a given
-    size, the more others are reported along with them.
+    part that occurs. Equal parts meet and are added up; of the sums only bitmaps go on, of at
+    most ``2**bits`` bits for the lowest level and an eighth of it for each other, whatever the
+    size of the corpus. The more hashes repeat for a given size, the more others are reported
+    along with them.
     """
     # Parts grow with the number of rows, so a task adds up a few million cells at a time.
-    parts = 1 << max(8, (rows.count() // 4096).bit_length())
-    size = max(64, (1 << bits) // parts)
+    n_rows = rows.count()
+    parts = 1 << max(8, (n_rows // 4096).bit_length())
+    size = max(64, (1 << min(bits, n_rows.bit_length() + 12)) // parts)
+    sizes = {level: size if level == min(levels) else max(64, size // 8) for level in levels}
     top = max(levels)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,16 +106,17 @@ def count_levels(
         sums = np.add.reduceat(counts.astype(np.int64), first)
         found = []
         for level in levels:
-            bitmap = np.zeros(size, bool)
-            for place in _places(cells[first][sums >= level].astype(np.uint64), size):
+            bitmap = np.zeros(sizes[level], bool)
+            for place in _places(cells[first][sums >= level].astype(np.uint64), sizes[level]):
                 bitmap[place] = True
             found.append(np.packbits(bitmap, bitorder="little").tobytes())
         return pa.table({"part": [key[0].as_py()], "bitmaps": pa.array([found], pa.list_(pa.binary()))}, schema=merged)
 
     merged = pa.schema([("part", pa.int32()), ("bitmaps", pa.list_(pa.binary()))])
     sums = rows.mapInArrow(sketch, _SCHEMA).groupBy("part").applyInArrow(add, "part int, bitmaps array<binary>")
-    bitmaps = {level: np.zeros(size * parts // 8, np.uint8) for level in levels}
+    bitmaps = {level: np.zeros(sizes[level] * parts // 8, np.uint8) for level in levels}
     for row in sums.toLocalIterator():
         for level, found in zip(levels, row["bitmaps"]):
-            bitmaps[level][row["part"] * size // 8 : (row["part"] + 1) * size // 8] = np.frombuffer(found, np.uint8)
+            width = sizes[level] // 8
+            bitmaps[level][row["part"] * width : (row["part"] + 1) * width] = np.frombuffer(found, np.uint8)
     return CountLevels(bitmaps, parts)
