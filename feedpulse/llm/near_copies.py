@@ -20,7 +20,7 @@ SIMILARITY_PCT = 80
 LEVELS = (2, 16, 128, 1024)
 MOST_MATCHES = 8  # longest extension of a prefix
 VERIFY_COST = 16  # comparing two sets against reading one posting
-ROUNDS = 2  # of comparing with one document per posting list, before all other pairs
+ROUNDS = 1  # of comparing with one document per posting list, before all other pairs
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
