@@ -20,7 +20,6 @@ SIMILARITY_PCT = 80
 LEVELS = (2, 16, 128, 1024)
 MOST_MATCHES = 8  # longest extension of a prefix
 VERIFY_COST = 16  # comparing two sets against reading one posting
-ROUNDS = 1  # of comparing with one document per posting list, before all other pairs
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -158,57 +157,48 @@ def group_near_copies(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT
     facts = "n long, matches long, rest long, largest long, common long"
     postings = checkpointed(sets.mapInArrow(prefixes, f"shingle long, code long, {facts}"))
     levels.destroy()  # all that it was used for is stored
-    links = None
-    groups = sets.select(F.col("code").alias("id"), F.col("code").alias("component"))
-    attempt, last = 0, False
-    while True:
-        # Lists whose documents are all in one group already have nothing left to find.
-        placed = postings.join(groups, postings["code"] == groups["id"]).drop("id")
-        # The original of edited copies has the fewest shingles of its own, so most copies match it.
-        first = F.struct("common", "code") if attempt == 0 else F.xxhash64(F.lit(attempt), "component", "code")
-        lists = placed.groupBy("shingle").agg(
-            F.max_by(F.struct("code", "component", "n", "largest"), first).alias("other"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-        ).where("low != high")
-        if not last:
-            met = placed.join(lists, "shingle").where("component != other.component")
-            shared = met.where(_sizes_fit("other", similarity_pct)).groupBy("code", F.col("other.code").alias("partner")).count()
-            pairs = shared.groupBy(F.col("code").alias("a")).agg(F.max_by("partner", F.struct("count", "partner")).alias("b"))
-        else:
-            left = placed.join(lists.select("shingle"), "shingle")
-            x, y = left.alias("x"), left.alias("y")
-            apart = (
-                (F.col("x.shingle") == F.col("y.shingle"))
-                & (F.col("x.component") < F.col("y.component"))
-                & _sizes_fit("y", similarity_pct, "x.")
-            )
-            # Shared shingles outside the prefixes are at most as many as the longer rest holds.
-            most = F.count("*") + F.max(F.greatest("x.rest", "y.rest"))
-            pairs = (
-                x.join(y, apart)
-                .groupBy(F.col("x.code").alias("a"), F.col("y.code").alias("b"))
-                .agg(
-                    (F.count("*") >= F.max(F.least("x.matches", "y.matches"))).alias("enough"),
-                    ((100 + similarity_pct) * most >= similarity_pct * F.max(F.col("x.n") + F.col("y.n"))).alias("possible"),
-                )
-                .where("enough and possible")
-                .select("a", "b")
-            )
-        found = checkpointed(_verified(pairs, sets, similarity_pct))
-        fruitless = found.isEmpty()
-        if not fruitless:
-            links = found if links is None else links.unionByName(found)
-            joined = connected_components(links)
-            groups = checkpointed(
-                sets.select(F.col("code").alias("own"))
-                .join(joined, F.col("own") == joined["id"], "left")
-                .select(F.col("own").alias("id"), F.coalesce("component", "own").alias("component"))
-            )
-        if last:
-            break
-        attempt += 1
-        last = fruitless or attempt == ROUNDS
+    # The original of edited copies has the fewest shingles of its own, so most copies match it:
+    # each document is compared with the most common one of the lists that it shares.
+    most_common = postings.groupBy("shingle").agg(
+        F.max_by(F.struct("code", "n", "largest"), F.struct("common", "code")).alias("other")
+    )
+    shared = (
+        postings.join(most_common, "shingle")
+        .where("code != other.code")
+        .where(_sizes_fit("other", similarity_pct))
+        .groupBy("code", F.col("other.code").alias("partner"))
+        .count()
+    )
+    best = shared.groupBy(F.col("code").alias("a")).agg(F.max_by("partner", F.struct("count", "partner")).alias("b"))
+    matched = checkpointed(_verified(best, sets, similarity_pct))
+    # Documents that match the same one are connected already; only pairs across groups are left.
+    groups = sets.join(matched, sets["code"] == matched["a"], "left").select("code", F.coalesce("b", "code").alias("component"))
+    placed = postings.join(groups, "code")
+    open_lists = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    left = checkpointed(placed.join(open_lists.where("low != high").select("shingle"), "shingle").drop("common"))
+    x, y = left.alias("x"), left.alias("y")
+    apart = (
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.component") < F.col("y.component"))
+        & _sizes_fit("y", similarity_pct, "x.")
+    )
+    # Shared shingles outside the prefixes are at most as many as the longer rest holds.
+    most = F.count("*") + F.max(F.greatest("x.rest", "y.rest"))
+    across = (
+        x.join(y, apart)
+        .groupBy(F.col("x.code").alias("a"), F.col("y.code").alias("b"))
+        .agg(
+            (F.count("*") >= F.max(F.least("x.matches", "y.matches"))).alias("enough"),
+            ((100 + similarity_pct) * most >= similarity_pct * F.max(F.col("x.n") + F.col("y.n"))).alias("possible"),
+        )
+        .where("enough and possible")
+        .select("a", "b")
+    )
+    links = matched.unionByName(_verified(across, sets, similarity_pct))
+    joined = connected_components(links)
+    groups = sets.join(joined, sets["code"] == joined["id"], "left").select(
+        F.col("code").alias("id"), F.coalesce("component", "code").alias("component")
+    )
     placed = members.join(groups, members["code"] == groups["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "code").alias("component")
     )
