@@ -71,12 +71,9 @@ def daily_report_job(
         "text",
     )
     tables.append_new(text, outbox_path, OUTBOX_KEYS, OUTBOX_SCHEMA)
-    chart = kpis.chart_series(counts).select(
-        ntz(as_of).alias("as_of"), "series", "event_day", "value", F.lit(_run_key(as_of)).alias(RUN_PARTITION)
-    )
-    chart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN_PARTITION).parquet(
-        chart_path
-    )
+    chart = kpis.chart_series(counts).select(ntz(as_of).alias("as_of"), "series", "event_day", "value")
+    # The run's own partition is replaced even when there are no points.
+    chart.write.mode("overwrite").parquet(f"{chart_path}/{RUN_PARTITION}={_run_key(as_of)}")
     return summary
 
 
