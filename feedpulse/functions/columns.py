@@ -33,9 +33,19 @@ def ratio(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
 
 
-def ctr_pct(likes: str | Column, views: str | Column) -> Column:
+def rounded_ratio_sql(num: str, den: str, factor: int = 1, digits: int = 2) -> str:
+    """SQL: ``factor * num / den`` of two counts, rounded with exact halves to even.
+
+    The count is scaled before the one division, so a quotient that ends in an exact half
+    stays one (for scaled counts below 2^52). NULL when ``den`` is 0 or NULL.
+    """
+    scale = 10**digits
+    return f"rint(try_divide({num} * {factor * scale}.0D, CAST({den} AS DOUBLE))) / {scale}.0D + 0.0D"
+
+
+def ctr_pct(likes: str, views: str) -> Column:
     """Likes over views as a percentage, rounded to 2 places, NULL without views."""
-    return round_half_even(ratio(likes, views) * F.lit(100.0), 2)
+    return F.expr(rounded_ratio_sql(likes, views, factor=100))
 
 
 def bucket_start(time_col: str | Column, minutes: int = BUCKET_MINUTES) -> Column:

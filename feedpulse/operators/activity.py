@@ -8,9 +8,9 @@ sender's.
 With ``as_of`` the operators read yesterday only; with ``as_of=None`` they cover every
 date of the logs in the same pass (a backfill), keyed by the event's date.
 
-``user_activity`` is built from the raw rows of both logs in one aggregate (the union
-of the two logs grouped by the five keys) instead of a full outer join of two
-aggregates: it shuffles the events once and compares NULL keys for free.
+``user_activity`` groups the feed's rows together with what each key sent, instead of a
+full outer join of two aggregates: feed rows are summed before their one shuffle, only
+messages are grouped by receiver, and NULL keys compare as equal for free.
 """
 
 from __future__ import annotations
@@ -102,20 +102,21 @@ def user_activity(
         "true AS is_feed",
         "coalesce(action = 'like', false) AS is_like",
         "coalesce(action = 'view', false) AS is_view",
-        "CAST(NULL AS BIGINT) AS receiver_id",
+        "0L AS message_sent",
+        "0L AS users_sent",
     )
-    message_rows = day_rows(messages, as_of).selectExpr(
-        *USER_KEYS, "false AS is_feed", "false AS is_like", "false AS is_view", "receiver_id"
+    sent = user_messages_sent(messages, as_of).selectExpr(
+        *USER_KEYS, "false AS is_feed", "false AS is_like", "false AS is_view", "message_sent", "users_sent"
     )
     per_key = (
-        feed_rows.unionByName(message_rows)
+        feed_rows.unionByName(sent)
         .groupBy(*USER_KEYS)
         .agg(
             F.expr("count_if(is_feed) AS feed_rows"),
             F.expr("count_if(is_like) AS likes"),
             F.expr("count_if(is_view) AS views"),
-            F.expr("count_if(NOT is_feed) AS message_sent"),
-            F.expr("count(DISTINCT receiver_id) AS users_sent"),
+            F.expr("sum(message_sent) AS message_sent"),
+            F.expr("sum(users_sent) AS users_sent"),
         )
     )
     received = user_messages_received(messages, as_of, distinct_senders=distinct_senders).withColumnsRenamed(

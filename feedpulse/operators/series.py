@@ -16,39 +16,48 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import bucket_start, slot_label, slot_sql
+from feedpulse.functions.columns import bucket_start, rounded_ratio_sql, slot_label, slot_sql
 from feedpulse.functions.timeframe import BUCKET_MINUTES, sql_ts, within
 
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
 MESSAGE_METRICS = ("message_users", "messages")
 METRICS = ("feed_users", "message_users", "views", "likes", "ctr", "messages")
+ACTIONS = {"views": "view", "likes": "like"}
 
 
 def _framed(log: DataFrame, frame) -> DataFrame:
     return log if frame is None else within(log, frame)
 
 
-def _users(approx: bool, lg_k: int) -> str:
+def _users(approx: bool, lg_k: int) -> Column:
     """Exact distinct users, or a DataSketches HLL estimate (exact for small sets)."""
-    if approx:
-        return f"hll_sketch_estimate(hll_sketch_agg(user_id, {int(lg_k)}))"
-    return "count(DISTINCT user_id)"
+    users = f"hll_sketch_estimate(hll_sketch_agg(user_id, {int(lg_k)}))" if approx else "count(DISTINCT user_id)"
+    return F.expr(f"CAST({users} AS BIGINT) AS users")
 
 
 def _bucketed(log: DataFrame, frame, columns: str) -> DataFrame:
     return _framed(log, frame).select(bucket_start("time").alias("ts"), *columns.split())
 
 
-def feed_buckets(feed: DataFrame, frame=None, *, approx: bool = False, lg_k: int = 14) -> DataFrame:
-    """Per feed bucket: distinct users, view/like rows and view/like rows with a user."""
+def feed_buckets(
+    feed: DataFrame, frame=None, *, metrics=FEED_METRICS, approx: bool = False, lg_k: int = 14
+) -> DataFrame:
+    """Per feed bucket: distinct users, view/like rows and view/like rows with a user.
+
+    Users are only counted where ``metrics`` asks for them: a distinct count shuffles a row
+    per bucket and user, the other counts a row per bucket. For views or likes alone, only
+    rows of that action are read.
+    """
+    rows = _bucketed(feed, frame, "user_id action")
+    if set(metrics) <= set(ACTIONS):
+        rows = rows.where(F.col("action").isin(*(ACTIONS[m] for m in metrics)))
     return (
-        _bucketed(feed, frame, "user_id action")
-        .groupBy("ts")
+        rows.groupBy("ts")
         .agg(
-            F.expr(f"CAST({_users(approx, lg_k)} AS BIGINT) AS users"),
+            *([_users(approx, lg_k)] if "feed_users" in metrics else []),
             F.expr("count_if(coalesce(action = 'view', false)) AS view_rows"),
             F.expr("count(CASE WHEN action = 'view' THEN user_id END) AS views"),
             F.expr("count_if(coalesce(action = 'like', false)) AS like_rows"),
@@ -57,12 +66,14 @@ def feed_buckets(feed: DataFrame, frame=None, *, approx: bool = False, lg_k: int
     )
 
 
-def message_buckets(messages: DataFrame, frame=None, *, approx: bool = False, lg_k: int = 14) -> DataFrame:
-    """Per message bucket: distinct senders and messages with a sender."""
+def message_buckets(
+    messages: DataFrame, frame=None, *, metrics=MESSAGE_METRICS, approx: bool = False, lg_k: int = 14
+) -> DataFrame:
+    """Per message bucket: distinct senders (if ``metrics`` asks for them) and messages with a sender."""
     return (
         _bucketed(messages, frame, "user_id")
         .groupBy("ts")
-        .agg(F.expr(f"CAST({_users(approx, lg_k)} AS BIGINT) AS users"), F.expr("count(user_id) AS messages"))
+        .agg(*([_users(approx, lg_k)] if "message_users" in metrics else []), F.expr("count(user_id) AS messages"))
     )
 
 
@@ -72,7 +83,7 @@ FEED_POINTS = (
     ("feed_users", "users", "true"),
     ("views", "views", "view_rows > 0"),
     ("likes", "likes", "like_rows > 0"),
-    ("ctr", "rint(try_divide(CAST(likes AS DOUBLE), CAST(views AS DOUBLE)) * 100.0) / 100.0 + 0.0", "true"),
+    ("ctr", rounded_ratio_sql("likes", "views"), "true"),
 )
 MESSAGE_POINTS = (("message_users", "users", "true"), ("messages", "messages", "true"))
 
@@ -84,30 +95,32 @@ def _points_expr(points) -> str:
     return f"explode(array({structs})) AS p"
 
 
-def feed_points(buckets: DataFrame) -> DataFrame:
-    """Unpivot feed buckets into the four feed metrics, each with its own buckets."""
-    return _long(buckets, FEED_POINTS)
+def feed_points(buckets: DataFrame, metrics=FEED_METRICS) -> DataFrame:
+    """Unpivot feed buckets into the feed metrics asked for, each with its own buckets."""
+    return _long(buckets, FEED_POINTS, metrics)
 
 
-def message_points(buckets: DataFrame) -> DataFrame:
-    return _long(buckets, MESSAGE_POINTS)
+def message_points(buckets: DataFrame, metrics=MESSAGE_METRICS) -> DataFrame:
+    return _long(buckets, MESSAGE_POINTS, metrics)
 
 
-def _long(buckets: DataFrame, points) -> DataFrame:
+def _long(buckets: DataFrame, points, metrics) -> DataFrame:
     return (
-        buckets.selectExpr("ts", _points_expr(points))
+        buckets.selectExpr("ts", _points_expr([p for p in points if p[0] in metrics]))
         .where("p.present")
         .selectExpr("p.metric AS metric", "ts", "to_date(ts) AS date", f"{slot_sql('ts')} AS hm", "p.value AS value")
     )
 
 
-def metric_series(feed: DataFrame | None, messages: DataFrame | None, frame=None) -> DataFrame:
-    """All six series in long form over ``frame`` (or the whole logs when None)."""
+def metric_series(feed: DataFrame | None, messages: DataFrame | None, frame=None, metrics=METRICS) -> DataFrame:
+    """The series of ``metrics`` in long form over ``frame`` (or the whole logs when None)."""
     parts = []
     if feed is not None:
-        parts.append(feed_points(feed_buckets(feed, frame)))
+        wanted = [m for m in FEED_METRICS if m in metrics]
+        parts.append(feed_points(feed_buckets(feed, frame, metrics=wanted), wanted))
     if messages is not None:
-        parts.append(message_points(message_buckets(messages, frame)))
+        wanted = [m for m in MESSAGE_METRICS if m in metrics]
+        parts.append(message_points(message_buckets(messages, frame, metrics=wanted), wanted))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -23,8 +23,7 @@ def lookback_series(spark: SparkSession, data_dir: str, as_of=None, metrics=seri
     """The long series of ``metrics`` over the alert lookback of ``as_of``."""
     frame = lookback_frame(resolve_as_of(spark, as_of))
     feed, messages = _logs(spark, data_dir, metrics)
-    long = series.metric_series(feed, messages, frame)
-    return long if set(metrics) == set(series.METRICS) else long.where(F.col("metric").isin(*metrics))
+    return series.metric_series(feed, messages, frame, metrics)
 
 
 def metric_series_long(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

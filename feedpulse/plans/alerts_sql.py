@@ -27,7 +27,7 @@ fb AS (
   SELECT 'feed_users' AS metric, ts, CAST(users AS DOUBLE) AS value FROM fb
   UNION ALL SELECT 'views', ts, CAST(views AS DOUBLE) FROM fb WHERE view_rows > 0
   UNION ALL SELECT 'likes', ts, CAST(likes AS DOUBLE) FROM fb WHERE like_rows > 0
-  UNION ALL SELECT 'ctr', ts, round_even(CAST(likes AS DOUBLE) / nullif(views, 0) * 100.0, 0) / 100.0 + 0.0 FROM fb
+  UNION ALL SELECT 'ctr', ts, round_even(CAST(likes AS DOUBLE) * 100.0 / nullif(views, 0), 0) / 100.0 + 0.0 FROM fb
   UNION ALL SELECT 'message_users', ts, CAST(users AS DOUBLE) FROM mb
   UNION ALL SELECT 'messages', ts, CAST(messages AS DOUBLE) FROM mb
 ), series AS (

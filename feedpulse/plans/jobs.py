@@ -2,7 +2,7 @@
 
 Each job returns its main result as a DataFrame and writes its tables under folders
 the caller names. Reruns are idempotent: outboxes append only new keys, tables are
-replaced whole (as a new snapshot) or per day.
+replaced whole or per day.
 """
 
 from __future__ import annotations
@@ -87,8 +87,9 @@ def daily_slices_table(spark: SparkSession, data_dir: str, as_of=None, *, target
     as_of = resolve_as_of(spark, as_of)
     target = target or f"{run_folder(spark, 'daily_slices')}/table"
     act = activity.user_activity(feed_from_dir(spark, data_dir), messages_from_dir(spark, data_dir), as_of)
-    tables.publish_snapshot(slices.as_stored(slices.slices(act)), target)
-    return tables.read_latest_snapshot(spark, target, SLICE_TABLE_SCHEMA)
+    shared_root(spark)
+    tables.replace_table(slices.as_stored(slices.slices(act)).checkpoint(eager=True), target)
+    return tables.read_table(spark, target, SLICE_TABLE_SCHEMA)
 
 
 def backfill_as_ofs(spark: SparkSession) -> list[dt.datetime]:

@@ -1,10 +1,9 @@
 """Load runs: validate a raw log against its declared schema and publish it atomically.
 
 A load reads the log with its declared schema (failing on a missing, doubled or
-mistyped column before any job runs), writes the rows unchanged as a new snapshot
-of the target table, and returns the newest snapshot. Values that do not fit a
-declared type fail the write job, which then publishes nothing, so readers keep the
-last good snapshot.
+mistyped column before any job runs), replaces the target table by its unchanged
+rows, and returns the table. Values that do not fit a declared type fail the write job,
+which then leaves the last good rows.
 """
 
 from __future__ import annotations
@@ -19,14 +18,14 @@ from feedpulse.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 
 
 def load_feed_actions(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Publish the feed log of ``data_dir`` as a snapshot of ``target``; return it."""
+    """Replace the table at ``target`` by the feed log of ``data_dir``; return it."""
     target = target or f"{run_folder(spark, 'load_feed_actions')}/feed_actions"
-    tables.publish_snapshot(feed_from_dir(spark, data_dir).drop(DAY_COLUMN), target)
-    return tables.read_latest_snapshot(spark, target, FEED_SCHEMA)
+    tables.replace_table(feed_from_dir(spark, data_dir).drop(DAY_COLUMN), target)
+    return tables.read_table(spark, target, FEED_SCHEMA)
 
 
 def load_message_actions(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Publish the message log (receiver as ``receiver_id``) as a snapshot of ``target``."""
+    """Replace the table at ``target`` by the message log (receiver as ``receiver_id``)."""
     target = target or f"{run_folder(spark, 'load_message_actions')}/message_actions"
-    tables.publish_snapshot(messages_from_dir(spark, data_dir).drop(DAY_COLUMN), target)
-    return tables.read_latest_snapshot(spark, target, MESSAGE_SCHEMA)
+    tables.replace_table(messages_from_dir(spark, data_dir).drop(DAY_COLUMN), target)
+    return tables.read_table(spark, target, MESSAGE_SCHEMA)

@@ -12,7 +12,7 @@ WITH y AS (
   FROM y
 )
 SELECT DATE '$yesterday' AS event_day, dau, views, likes,
-       round_even(CAST(likes AS DOUBLE) / nullif(views, 0) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS ctr_pct
+       round_even(CAST(likes AS DOUBLE) * 10000.0 / nullif(views, 0), 0) / 100.0 + 0.0 AS ctr_pct
 FROM t
 """
 
@@ -60,7 +60,7 @@ WITH t AS (
   FROM feed_actions GROUP BY 1
 )
 SELECT event_day, dau, views, likes,
-       round_even(CAST(likes AS DOUBLE) / nullif(views, 0) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS ctr_pct
+       round_even(CAST(likes AS DOUBLE) * 10000.0 / nullif(views, 0), 0) / 100.0 + 0.0 AS ctr_pct
 FROM t
 """
 
@@ -74,7 +74,7 @@ WITH w AS (
 )
 SELECT DATE '$week_start' AS week_start, CAST(DATE '$today' - INTERVAL 1 DAY AS DATE) AS week_end, wau,
        user_days / 7.0 AS avg_dau,
-       round_even(user_days / 7.0 / nullif(wau, 0) * 10000.0, 0) / 10000.0 + 0.0 AS stickiness
+       round_even(CAST(user_days AS DOUBLE) * 10000.0 / nullif(7 * wau, 0), 0) / 10000.0 + 0.0 AS stickiness
 FROM t
 """
 
@@ -86,6 +86,6 @@ t AS (
   FROM y
 )
 SELECT DATE '$yesterday' AS event_day, senders, receivers, messages,
-       round_even(CAST(sent_by_users AS DOUBLE) / nullif(senders, 0) * 100.0, 0) / 100.0 + 0.0 AS messages_per_sender
+       round_even(CAST(sent_by_users AS DOUBLE) * 100.0 / nullif(senders, 0), 0) / 100.0 + 0.0 AS messages_per_sender
 FROM t
 """

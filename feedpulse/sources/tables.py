@@ -1,8 +1,8 @@
-"""Table sinks on shared storage: atomic snapshots, per-day replacement, idempotent appends.
+"""Table sinks on shared storage: whole replacement, per-day replacement, idempotent appends.
 
-* :func:`publish_snapshot` writes a whole new snapshot into its own folder, then
-  records its id in a small manifest. A failed write records nothing, so readers,
-  who read only the newest recorded snapshot, keep seeing the last good one.
+* :func:`replace_table` swaps the whole content of a table once the new rows are
+  complete. A failed write leaves the last good rows, and a plain read of the folder
+  finds the current rows only.
 * :func:`replace_days` overwrites only the day partitions present in the new rows
   (dynamic partition overwrite), which makes daily reruns and backfills idempotent.
 * :func:`append_new` appends only rows whose key is not stored yet (a left anti join),
@@ -11,16 +11,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-SNAPSHOT_COLUMN = "snapshot"
+WHOLE_PARTITION = "part"
 DAY_PARTITION = "day"
 
 
@@ -34,34 +31,28 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def new_snapshot_id() -> str:
-    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-
-def _manifest(root: str) -> str:
-    return f"{root}/_manifest"
-
-
-def publish_snapshot(df: DataFrame, root: str, snapshot_id: str | None = None) -> str:
-    """Write ``df`` as a new snapshot of the table at ``root``; return its id."""
-    sid = snapshot_id or new_snapshot_id()
-    df.write.mode("overwrite").parquet(f"{root}/{SNAPSHOT_COLUMN}={sid}")
-    spark = df.sparkSession
-    spark.createDataFrame([(sid,)], f"{SNAPSHOT_COLUMN} string").coalesce(1).write.mode("append").parquet(_manifest(root))
-    return sid
-
+def replace_table(df: DataFrame, root: str) -> None:
+    """Make the rows of ``df`` the whole content of the table at ``root``.
 
-def latest_snapshot_id(spark: SparkSession, root: str) -> str | None:
-    ids = read_or_empty(spark, _manifest(root), T.StructType([T.StructField(SNAPSHOT_COLUMN, T.StringType())]))
-    return ids.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    They are written as one partition, which Spark swaps for the old one when all files are
+    complete, so a failed write leaves the former rows. ``df`` is first asked for one row, as
+    an empty result has no partition to swap; pass it stored if it is costly to compute.
+    """
+    if df.isEmpty():
+        df.write.mode("overwrite").parquet(f"{root}/{WHOLE_PARTITION}=all")
+        return
+    (
+        df.withColumn(WHOLE_PARTITION, F.lit("all"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(WHOLE_PARTITION)
+        .parquet(root)
+    )
 
 
-def read_latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest published snapshot of the table at ``root`` (empty if none)."""
-    sid = latest_snapshot_id(spark, root)
-    if sid is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{SNAPSHOT_COLUMN}={sid}")
+def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of the table at ``root`` (empty if none was written yet)."""
+    return read_or_empty(spark, root, schema).select(*schema.fieldNames())
 
 
 def replace_days(df: DataFrame, root: str, day_column: str, days=None) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedpulse.functions.columns import count_where, ctr_pct, ratio, round_half_even, slot_label
+from feedpulse.functions.columns import count_where, ctr_pct, rounded_ratio_sql, slot_label
 from feedpulse.functions.timeframe import instant_wall_clock, wall_clock_instant
 from feedpulse.streaming import sources
 
@@ -84,7 +84,7 @@ def metric_stream(
         point("feed_users", F.col("users"), is_feed),
         point("views", F.col("views"), is_feed & (F.col("view_rows") > 0)),
         point("likes", F.col("likes"), is_feed & (F.col("like_rows") > 0)),
-        point("ctr", round_half_even(ratio("likes", "views"), 2), is_feed),
+        point("ctr", F.expr(rounded_ratio_sql("likes", "views")), is_feed),
         point("message_users", F.col("users"), ~is_feed),
         point("messages", F.col("user_rows"), ~is_feed),
     )

@@ -26,6 +26,9 @@ def test_slice_table_replaces_contents(spark, sf0001, scratch):
     jobs.daily_slices_table(spark, sf0001, "2025-03-20 08:00:00", target=target)
     back = jobs.daily_slices_table(spark, sf0001, target=target)
     assert as_set(back) == as_set(etl.stored_slices(spark, sf0001))
+    # any reader of the folder sees the new day alone
+    assert as_set(spark.read.parquet(target).select(back.columns)) == as_set(back)
+    assert jobs.daily_slices_table(spark, sf0001, "2025-06-02 08:00:00", target=target).count() == 0
 
 
 def test_slice_history_per_day_upsert(spark, sf0001, scratch):

@@ -46,16 +46,16 @@ def test_widening_and_extra_columns(spark, sf0001):
     assert dict(loaded.dtypes)["user_id"] == "bigint" and "extra" not in loaded.columns
 
 
-def test_publish_keeps_last_good_snapshot(spark, sf0001, scratch):
+def test_failed_load_keeps_last_good_rows(spark, sf0001, scratch):
     from feedpulse.sources import tables
     from feedpulse.sources.schemas import FEED_SCHEMA
 
     root = f"{scratch}/feed"
     good = logs.read_feed_actions(spark, f"{sf0001}/feed_actions.parquet")
-    tables.publish_snapshot(good, root)
-    # a load whose values do not fit fails inside the write job and publishes nothing
+    tables.replace_table(good, root)
+    # a load whose values do not fit fails inside the write job and changes nothing
     bad = good.withColumn("age", F.when(F.col("age") > 0, F.lit(2**40)).cast("int"))
     with pytest.raises(Exception):
-        tables.publish_snapshot(bad, root)
-    back = tables.read_latest_snapshot(spark, root, FEED_SCHEMA)
+        tables.replace_table(bad, root)
+    back = tables.read_table(spark, root, FEED_SCHEMA)
     assert back.count() == good.count()

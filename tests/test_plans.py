@@ -1,5 +1,7 @@
 """Plan shape: time frames and columns reach the Parquet scan, no Python in the plans."""
 
+import re
+
 import pytest
 
 from feedpulse.plans import alerts, etl, quality, report
@@ -43,3 +45,12 @@ def test_one_exchange_for_user_activity_aggregate(spark, sf001):
     # feed and message rows are aggregated together: no sort-merge full outer join
     p = plan(etl.user_activity(spark, sf001))
     assert "FullOuter" not in p
+
+
+@pytest.mark.parametrize("run", [alerts.series_views, alerts.series_likes, alerts.series_ctr, alerts.series_messages])
+def test_single_series_count_no_users(spark, sf001, run):
+    assert "distinct" not in plan(run(spark, sf001)).lower()
+
+
+def test_single_action_is_filtered_before_grouping(spark, sf001):
+    assert re.search(r"Filter .*action#\d+ = view", plan(alerts.series_views(spark, sf001)))
