@@ -2,14 +2,16 @@
 
 Each micro-batch of raw rows from both logs is handled in idempotent steps:
 
-1. the rows are staged under ``day=<date>/batch=<id>`` (a replayed batch overwrites
-   its own partitions), and the batch's largest event time per log and its days are
-   recorded in a small progress table;
+1. its rows are staged under ``day=<date>/batch=<id>`` (a replayed batch overwrites its own
+   partitions), but for rows of days that have closed: these change nothing any more;
 2. the watermark is the smaller of the two logs' largest times, minus the delay;
-3. every day that ended at or before the watermark and is not in the slice table yet
-   is computed from its staged rows with the batch ETL operators and written as its
-   own partition of the slice table. Rows arriving for a day after it closed are
-   staged but do not change the published day.
+3. every staged day that ended at or before the watermark is closed: computed from its own
+   staged rows with the batch ETL operators and written as its partition of the slice table;
+4. the largest times, the days still open and the first day that is not closed are stored as
+   the batch's progress, from which the next batch goes on.
+
+A batch reads the progress of the one before and the rows of the days it closes, however long
+the stream has run. The tables belong to one checkpoint: start both anew or neither.
 """
 
 from __future__ import annotations
@@ -40,6 +42,17 @@ ROW_SCHEMA = T.StructType(
     ]
 )
 
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("feed_time", T.TimestampNTZType()),
+        T.StructField("message_time", T.TimestampNTZType()),
+        T.StructField("open_days", T.ArrayType(T.StringType())),
+        T.StructField("first_open", T.StringType()),
+    ]
+)
+# No log seen, no day staged and none closed.
+NO_PROGRESS = (None, None, [], "0001-01-01")
+
 
 def _paths(tables_dir: str) -> dict[str, str]:
     return {k: f"{tables_dir}/{k}" for k in ("staged", "progress", "slices")}
@@ -54,39 +67,40 @@ def combined_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return f.unionByName(m)
 
 
+def _latest(*times: dt.datetime | None) -> dt.datetime | None:
+    return max((t for t in times if t is not None), default=None)
+
+
 def handle_batch(batch: DataFrame, batch_id: int, tables_dir: str, delay: dt.timedelta = DELAY) -> None:
     spark = batch.sparkSession
     p = _paths(tables_dir)
-    staged = batch.select(*ROW_SCHEMA.fieldNames(), F.to_date("time").cast("string").alias("day"), F.lit(int(batch_id)).alias("batch"))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(p["staged"])
-    progress = batch.groupBy("log").agg(
-        F.max("time").alias("max_time"), F.collect_set(F.to_date("time").cast("string")).alias("days")
-    ).withColumn("batch", F.lit(int(batch_id)))
-    progress.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(p["progress"])
-
-    # The progress table has a row per log and batch: small whatever the event volume.
-    seen = (
-        spark.read.parquet(p["progress"])
-        .groupBy("log")
-        .agg(F.max("max_time").alias("m"), F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"))
-        .collect()
-    )
-    if len(seen) < 2:
-        return
-    watermark = min(r["m"] for r in seen) - delay
-    done = {r[0] for r in tables.read_days(spark, p["slices"], SLICE_TABLE_SCHEMA).select(F.to_date("event_day")).distinct().collect()}
-    staged_days = {d for r in seen for d in r["days"] if d is not None}
-    closed = sorted(
-        d for d in (dt.date.fromisoformat(x) for x in staged_days)
-        if d not in done and dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) <= watermark
-    )
-    if not closed:
-        return
-    rows = spark.read.parquet(p["staged"]).where(F.col("day").isin([d.isoformat() for d in closed]))
-    feed = rows.where(F.col("log") == "feed")
-    messages = rows.where(F.col("log") == "message")
-    act = activity.user_activity(feed, messages, None)
-    tables.replace_days(slices.as_stored(slices.slices(act)), p["slices"], "event_day")
+    before = NO_PROGRESS
+    if batch_id > 0:
+        before = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{p['progress']}/batch={batch_id - 1}").first()
+    feed_time, message_time, open_days, first_open = before
+
+    day = F.to_date("time").cast("string")
+    rows = batch.select(*ROW_SCHEMA.fieldNames(), day.alias("day"), F.lit(int(batch_id)).alias("batch"))
+    rows = rows.where(F.col("time") >= F.lit(first_open).cast("timestamp_ntz")).persist()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(p["staged"])
+    seen = rows.agg(
+        F.max(F.when(F.col("log") == "feed", F.col("time"))),
+        F.max(F.when(F.col("log") == "message", F.col("time"))),
+        F.collect_set("day"),
+    ).first()
+    rows.unpersist()
+
+    feed_time, message_time = _latest(feed_time, seen[0]), _latest(message_time, seen[1])
+    open_days = sorted({*open_days, *seen[2]})
+    if feed_time and message_time:
+        first_open = max(first_open, (min(feed_time, message_time) - delay).date().isoformat())
+    closed = [d for d in open_days if d < first_open]
+    if closed:
+        staged = spark.read.schema(ROW_SCHEMA).parquet(*[f"{p['staged']}/day={d}" for d in closed])
+        act = activity.user_activity(staged.where("log = 'feed'"), staged.where("log = 'message'"), None)
+        tables.replace_days(slices.as_stored(slices.slices(act)), p["slices"], "event_day")
+    progress = (feed_time, message_time, [d for d in open_days if d >= first_open], first_open)
+    spark.createDataFrame([progress], PROGRESS_SCHEMA).write.mode("overwrite").parquet(f"{p['progress']}/batch={batch_id}")
 
 
 def start(feed: DataFrame, messages: DataFrame, tables_dir: str, checkpoint_path: str, *,

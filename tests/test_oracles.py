@@ -3,7 +3,7 @@
 import pytest
 from compare import diff, duck, rows_of
 
-from feedpulse.plans import alerts, alerts_sql, etl, etl_sql, jobs, loads, loads_sql, quality, quality_sql, report, report_sql
+from feedpulse.plans import alerts, alerts_sql, audience, audience_sql, etl, etl_sql, jobs, loads, loads_sql, quality, quality_sql, report, report_sql
 from feedpulse.plans.clock import DEFAULT_AS_OF, DEFAULT_REPLAY_DAY
 from feedpulse.plans.sql_params import render
 
@@ -20,6 +20,9 @@ CASES = {
     "daily_kpis_by_day": (report.daily_kpis_by_day, report_sql.DAILY_KPIS_BY_DAY_SQL),
     "weekly_active_users": (report.weekly_active_users, report_sql.WEEKLY_ACTIVE_USERS_SQL),
     "messenger_daily_kpis": (report.messenger_daily_kpis, report_sql.MESSENGER_DAILY_KPIS_SQL),
+    "user_retention": (audience.user_retention, audience_sql.USER_RETENTION_SQL),
+    "audience_growth_weekly": (audience.audience_growth_weekly, audience_sql.AUDIENCE_GROWTH_WEEKLY_SQL),
+    "weekly_post_engagement": (audience.weekly_post_engagement, audience_sql.WEEKLY_POST_ENGAGEMENT_SQL),
     "daily_report_job": (jobs.daily_report_job, report_sql.DAILY_KPIS_SQL),
     "user_feed_activity": (etl.user_feed_activity, etl_sql.USER_FEED_ACTIVITY_SQL),
     "user_messages_sent": (etl.user_messages_sent, etl_sql.USER_MESSAGES_SENT_SQL),

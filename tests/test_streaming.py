@@ -114,6 +114,34 @@ def test_slices_stream_publishes_closed_days(spark, scratch):
     assert got[("famale", 1)] == (1, 2, 0, 0, 0, 0) and got[("Android", 1)] == (0, 0, 2, 2, 0, 0)
 
 
+def test_closed_days_stay_as_published(spark, scratch):
+    row = "log string, user_id bigint, receiver_id bigint, action string, time timestamp_ntz, gender int, age int, os string"
+
+    def batch(i, *rows):
+        slices_stream.handle_batch(spark.createDataFrame(list(rows), row), i, scratch)
+
+    def published():
+        return sorted(map(tuple, slices_stream.read_slices(spark, scratch).collect()))
+
+    def view(day, age, hm="10:00"):
+        return ("feed", 1, None, "view", t(hm, day), None, age, None)
+
+    def message(day):
+        return ("message", 5, 6, None, t("12:00", day), None, 30, None)
+
+    batch(0, view(1, None), view(2, 20))  # nobody on day 1 has attributes
+    assert published() == []
+    batch(1, view(3, 20), message(2))  # the messages have come to day 2: day 1 closes without slices
+    assert published() == []
+    batch(2, view(1, 20), view(2, 20), message(3))  # too late for day 1, in time for day 2
+    day_2 = published()
+    assert [(r[0], r[1].day, r[3]) for r in day_2] == [("20", 2, 2), ("30", 2, 0)]
+    batch(2, view(1, 20), view(2, 20), message(3))  # the batch is replayed after a restart
+    assert published() == day_2
+    batch(3, view(2, 20), view(4, 20))  # late for day 2
+    assert published() == day_2
+
+
 def test_daily_stream_days_follow_wall_clock_in_any_session_zone(spark, scratch):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
