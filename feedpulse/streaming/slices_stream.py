@@ -96,7 +96,7 @@ def handle_batch(batch: DataFrame, batch_id: int, tables_dir: str, delay: dt.tim
         first_open = max(first_open, (min(feed_time, message_time) - delay).date().isoformat())
     closed = [d for d in open_days if d < first_open]
     if closed:
-        staged = spark.read.schema(ROW_SCHEMA).parquet(*[f"{p['staged']}/day={d}" for d in closed])
+        staged = spark.read.schema(ROW_SCHEMA).option("basePath", p["staged"]).parquet(*[f"{p['staged']}/day={d}" for d in closed])
         act = activity.user_activity(staged.where("log = 'feed'"), staged.where("log = 'message'"), None)
         tables.replace_days(slices.as_stored(slices.slices(act)), p["slices"], "event_day")
     progress = (feed_time, message_time, [d for d in open_days if d >= first_open], first_open)
