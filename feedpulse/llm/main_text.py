@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LEAST_SHARE_OF_BEST = 0.25
+MOST = 0.8  # of the score: an element with so much of it holds the article
+ARTICLE_WEIGHT = 2
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -33,16 +35,31 @@ _PARTS = (
 LEFT_OUT_NAME = re.compile(rf"(?:^|\s)(?!(?:has|with|no|without)[-_])(?:[\w]+[-_])*(?:{_PARTS})(?:[-_][\w-]*)?(?=\s|$)", re.I)
 CLOSED_BY_SAME = {"li", "td", "th", "tr", "dt", "dd", "option", "p"}
 ARTICLE = {"article", "main"}
+# Elements that can hold an article; others, such as paragraphs and lists, are pieces of one.
+CONTAINERS = ARTICLE | set("html body div section center table tbody tr td".split())
+PAGE = {"", "html", "body"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？、؟।]")
 
 
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    path: str
+    parent: int
+    plain: int = 0  # characters outside links; this and the rest with all that is inside
+    linked: int = 0
+    score: float = 0.0
+
+
 class _Blocks(HTMLParser):
-    """Collects a page's text blocks with their tag path, outside the parts left out."""
+    """Collects a page's elements and text blocks, outside the parts left out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, int]] = []  # path, text, characters outside links
-        self._open: list[tuple[str, str, bool]] = []  # tag, path, left out
+        self.elements = [_Element("", "", 0)]  # the page itself, then each after its parent
+        self.blocks: list[tuple[int, str, int]] = []  # element, text, characters outside links
+        self._open: list[tuple[str, int, bool]] = []  # tag, element, left out
         self._text: list[str] = []
         self._plain = 0
         self._in_link = False
@@ -61,7 +78,7 @@ class _Blocks(HTMLParser):
             self._open.pop()  # a block element ends an open paragraph
         if tag in CLOSED_BY_SAME and self._open and self._open[-1][0] == tag:
             self._open.pop()
-        _, path, out = self._open[-1] if self._open else ("", "", False)
+        _, parent, out = self._open[-1] if self._open else ("", 0, False)
         given = {k: v or "" for k, v in attrs}
         name = f"{given.get('class', '')} {given.get('id', '')}".strip()
         if not out and tag not in ("html", "body"):
@@ -71,7 +88,9 @@ class _Blocks(HTMLParser):
                 or "hidden" in given
                 or bool(name and tag != "main" and LEFT_OUT_NAME.search(name))
             )
-        self._open.append((tag, f"{path}/{tag}.{name}" if name else f"{path}/{tag}", out))
+        path = f"{self.elements[parent].path}/{tag}"
+        self._open.append((tag, len(self.elements), out))
+        self.elements.append(_Element(tag, f"{path}.{name}" if name else path, parent))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # outside foreign markup a slash does not close an element
@@ -91,7 +110,7 @@ class _Blocks(HTMLParser):
             return
         self._text.append(data)
         if not self._in_link:
-            self._plain += len(data)
+            self._plain += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
@@ -99,7 +118,7 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.blocks.append((self._open[-1][1] if self._open else "", text, self._plain))
+                self.blocks.append((self._open[-1][1] if self._open else 0, text, min(self._plain, len(text))))
             self._text = []
         self._plain, self._in_link = 0, False
 
@@ -108,47 +127,82 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
-def _region(path: str) -> str:
-    """The part of the page that a path belongs to: its article, or else the enclosing element."""
-    parts = path.split("/")
-    for at, part in enumerate(parts):
-        if part.split(".")[0] in ARTICLE:
-            return "/".join(parts[: at + 1])
-    if parts[-1].split(".")[0] in ("div", "section", "td"):
-        return f"{path}/"  # text of its own, apart from the paragraphs inside
-    return "/".join(parts[:-1]) or path
+def _score(elements: list[_Element], blocks: list[tuple[int, str, int]]) -> None:
+    """Give every element the text and the score of the blocks inside.
+
+    Text length (outside links) and punctuation are averaged per tag path, multiplied, and
+    smoothed over neighbouring blocks.
+    """
+    by_path: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    for at, text, plain in blocks:
+        sums = by_path[elements[at].path]
+        sums[0] += 1
+        sums[1] += plain
+        sums[2] += len(PUNCTUATION.findall(text))
+    fused = {path: length / n * (0.1 + marks / n) for path, (n, length, marks) in by_path.items()}
+    raw = [fused[elements[at].path] for at, _, _ in blocks]
+    padded = [*raw[:1], *raw, *raw[-1:]]
+    for i, (at, text, plain) in enumerate(blocks):
+        element = elements[at]
+        element.plain += plain
+        element.linked += len(text) - plain
+        element.score += min((padded[i] + 2 * raw[i] + padded[i + 2]) / 4, 2 * raw[i])
+    for element in reversed(elements[1:]):
+        parent = elements[element.parent]
+        parent.plain += element.plain
+        parent.linked += element.linked
+        parent.score += element.score
+
+
+def _article(elements: list[_Element]) -> int:
+    """The element that holds the article: from the page inwards, the one with most of the score.
+
+    Article elements weigh more than those beside them.
+    """
+    inside = defaultdict(list)
+    for i, element in enumerate(elements[1:], 1):
+        if element.plain or element.linked:
+            inside[element.parent].append(i)
+    at = 0
+    while elements[at].tag != "article" and inside[at]:
+        scores = {i: elements[i].score * (ARTICLE_WEIGHT if elements[i].tag in ARTICLE else 1) for i in inside[at]}
+        best = max(scores, key=scores.__getitem__)
+        own = elements[at].score - sum(elements[i].score for i in inside[at])
+        if elements[best].tag not in CONTAINERS or scores[best] < MOST * (own + sum(scores.values())):
+            break
+        at = best
+    return at
+
+
+def _within(elements: list[_Element], top: int) -> list[bool]:
+    """Of each element, whether it is ``top`` or inside it."""
+    found = [top == 0]
+    for i, element in enumerate(elements[1:], 1):
+        found.append(i == top or found[element.parent])
+    return found
 
 
 def extract_main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if the page has none.
 
-    Text length (outside links) and punctuation are averaged per tag path, smoothed over
-    neighbouring blocks, and multiplied. The paths of one region are judged together, so short
-    headings and paragraphs stay with their article; regions far below the best are dropped.
+    The scores of the tag paths choose the element that holds the article, and all text inside
+    it stays, however short. A title that stands before that element belongs to it.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = parser.blocks
-    if not blocks:
-        return ""
-    by_path: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, plain in blocks:
-        sums = by_path[path]
-        sums[0] += 1
-        sums[1] += min(plain, len(text))
-        sums[2] += len(PUNCTUATION.findall(text))
-    raw = [(by_path[path][1] / by_path[path][0]) * (0.1 + by_path[path][2] / by_path[path][0]) for path, _, _ in blocks]
-    padded = [raw[0], *raw, raw[-1]]
-    scores: dict[str, float] = defaultdict(float)
-    for i, (path, _, plain) in enumerate(blocks):
-        smooth = (padded[i] + 2 * padded[i + 1] + padded[i + 2]) / 4
-        region = _region(path)
-        scores[region] = max(scores[region], min(smooth, 2 * raw[i]))
-    least = LEAST_SHARE_OF_BEST * max(scores.values())
-    in_article = [r for r in scores if r.rsplit("/", 1)[-1].split(".")[0] in ARTICLE]
-    kept = set(in_article) or {r for r, score in scores.items() if score >= least}
-    return "\n".join(text for path, text, _ in blocks if _region(path) in kept)
+    elements, blocks = parser.elements, parser.blocks
+    _score(elements, blocks)
+    top = _article(elements)
+    within = _within(elements, top)
+    kept = [i for i, (at, _, _) in enumerate(blocks) if within[at]]
+    if elements[top].tag in PAGE:  # links above the first text lead elsewhere
+        while kept and elements[blocks[kept[0]][0]].tag not in HEADINGS and 2 * blocks[kept[0]][2] < len(blocks[kept[0]][1]):
+            del kept[0]
+    titles = [i for i, (at, _, _) in enumerate(blocks) if elements[at].tag == "h1"]
+    if kept and not set(titles) & set(kept):
+        kept = [i for i in titles if i < kept[0]][-1:] + kept
+    return "\n".join(blocks[i][1] for i in kept)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -107,6 +107,15 @@ def test_main_text_without_an_article_element():
     assert extract_main_text(page) == f"Title\n{text}\n{text}"
 
 
+def test_main_text_outside_a_small_article_element():
+    text = "A sentence, and another one. It goes on; it ends."
+    card = "<article><h3>Related story</h3><p>Read this, too.</p></article>"
+    story = f"<h1>Title</h1><p>{text}</p><p>{text}</p><p>{text}</p>"
+    wanted = "\n".join(["Title", text, text, text])
+    for page in (f"<div>{story}</div>{card}", f"{card}<div><div>{story}</div></div>", f"<main><div>{story}</div>{card}</main>"):
+        assert extract_main_text(f"<html><body>{page}</body></html>") == wanted
+
+
 def test_mix_meets_its_targets(documents):
     rows = [(i, "w " * (i % 9), s) for i, s in enumerate(["a", "b", "c", None] * 30)] + [(500, None, "a"), (500, None, "a")]
     found = mix_sources(documents(rows), ranges=4).collect()
