@@ -50,6 +50,7 @@ class _Element:
     plain: int = 0  # characters outside links; this and the rest with all that is inside
     linked: int = 0
     score: float = 0.0
+    article: bool = False  # is or holds an article element with text
 
 
 class _Blocks(HTMLParser):
@@ -152,12 +153,22 @@ def _score(elements: list[_Element], blocks: list[tuple[int, str, int]]) -> None
         parent.plain += element.plain
         parent.linked += element.linked
         parent.score += element.score
+        element.article |= element.tag in ARTICLE and element.plain > 0
+        parent.article |= element.article
+
+
+def _apart(element: _Element, best: _Element, around: _Element) -> bool:
+    """Whether ``element``, beside the ``best`` one, is no piece of the same article."""
+    if element.linked > element.plain or element.article or element.tag == "h1":
+        return True
+    return element.tag == "div" and (around.tag in PAGE or best.article and around.tag not in ARTICLE)
 
 
 def _article(elements: list[_Element]) -> int:
     """The element that holds the article: from the page inwards, the one with most of the score.
 
-    Article elements weigh more than those beside them.
+    Article elements weigh more than those beside them. An element is not left for one inside it
+    if that would part pieces of one article, such as a long section from a short one.
     """
     inside = defaultdict(list)
     for i, element in enumerate(elements[1:], 1):
@@ -170,6 +181,8 @@ def _article(elements: list[_Element]) -> int:
         own = elements[at].score - sum(elements[i].score for i in inside[at])
         if elements[best].tag not in CONTAINERS or scores[best] < MOST * (own + sum(scores.values())):
             break
+        if not all(_apart(elements[i], elements[best], elements[at]) for i in inside[at] if i != best):
+            break
         at = best
     return at
 

@@ -116,6 +116,21 @@ def test_main_text_outside_a_small_article_element():
         assert extract_main_text(f"<html><body>{page}</body></html>") == wanted
 
 
+def test_main_text_keeps_every_piece_of_the_article():
+    text = "A sentence, and another one. It goes on; it ends. " * 4
+    pieces = f"""<h2>Cake</h2><p>{text}</p><ul id="needed"><li>Two eggs</li><li><a href=m>Milk</a></li></ul><p>{text}</p>
+    <table><tr><th>Size</th><td>Small</td></tr></table><blockquote>So good</blockquote>"""
+    short = "<section id=end class=last><h3>Tips</h3><p>Serve cold</p></section><div id=note>Keeps a week</div>"
+    wanted = ["Cake", text.strip(), "Two eggs", "Milk", text.strip(), "Size", "Small", "So good", "Tips", "Serve cold", "Keeps a week"]
+    links = "<div><a href=a>One</a> <a href=b>Two</a></div>"
+    for page in (
+        f"{links}<div>{pieces}{short}</div>{links}",
+        f"{links}<div><div id=start>{pieces}</div>{short}</div>{links}",
+        f"{links}{pieces}{short}",
+    ):
+        assert extract_main_text(f"<html><body>{page}</body></html>").split("\n") == wanted
+
+
 def test_mix_meets_its_targets(documents):
     rows = [(i, "w " * (i % 9), s) for i, s in enumerate(["a", "b", "c", None] * 30)] + [(500, None, "a"), (500, None, "a")]
     found = mix_sources(documents(rows), ranges=4).collect()
