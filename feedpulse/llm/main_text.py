@@ -26,19 +26,28 @@ LEFT_OUT = set(
     " audio video dialog menu".split()
 )
 LEFT_OUT_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-# Names of such parts in class and id; a name may carry a prefix or suffix, as in "page-sidebar".
-_PARTS = (
-    "ads?|advert|adverts|advertisement|advertising|banner|sponsor|sponsored|promo|sidebar|side|menu|nav|navbar"
-    "|navigation|breadcrumbs?|footer|header|masthead|comments?|replies|disqus|cookies?|consent|notices?|alert|popup"
-    "|modal|overlay|share|sharing|social|related|newsletter|subscribe|widget|toolbar|pagination|pager|login|signup"
+# Words that name such parts in class and id, also with others around them, as in "page-sidebar".
+PART_WORDS = set(
+    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo sidebar side menu nav navbar"
+    " navigation breadcrumb breadcrumbs footer header masthead comment comments replies disqus cookie cookies consent"
+    " notice notices alert popup modal overlay share sharing social related newsletter subscribe widget toolbar"
+    " pagination pager login signup".split()
 )
-LEFT_OUT_NAME = re.compile(rf"(?:^|\s)(?!(?:has|with|no|without)[-_])(?:[\w]+[-_])*(?:{_PARTS})(?:[-_][\w-]*)?(?=\s|$)", re.I)
+READERS_WORDS = {"comment", "comments", "replies", "disqus"}  # can be longer than the article
+ARTICLE_WORDS = set("article content entry post story".split())
+# With these, a name tells of something else: "with-sidebar", "category-social", "comments-open".
+ASIDE_WORDS = set("has with no without".split())
+TOPIC_WORDS = {"category", "tag"}
+STATE_WORDS = set("open closed enabled disabled".split())
+PLACE_WORDS = set("in inside inline mid before after below above".split())
+LONG = 250  # characters; notices and ads are shorter
 CLOSED_BY_SAME = {"li", "td", "th", "tr", "dt", "dd", "option", "p"}
 ARTICLE = {"article", "main"}
 # Elements that can hold an article; others, such as paragraphs and lists, are pieces of one.
 CONTAINERS = ARTICLE | set("html body div section center table tbody tr td".split())
 PAGE = {"", "html", "body"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+NEVER_PARTS = ARTICLE | PAGE | HEADINGS  # whatever their names
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？、؟।]")
 
 
@@ -50,11 +59,34 @@ class _Element:
     plain: int = 0  # characters outside links; this and the rest with all that is inside
     linked: int = 0
     score: float = 0.0
+    part: bool = False  # named like a part that is no article
+    readers: bool = False  # named like readers' comments
+    title: bool = False  # is or holds a first-level heading
     article: bool = False  # is or holds an article element with text
 
 
+def _part_words(name: str) -> set[str]:
+    """The words in class and id that say an element is no article; none if others say it is one."""
+    found: set[str] = set()
+    article = False
+    for token in name.lower().split():
+        words = [w for w in re.split("[-_]+", token) if w]
+        if not words or ASIDE_WORDS & set(words) or words[0] in TOPIC_WORDS or words[-1] in STATE_WORDS:
+            continue
+        parts = PART_WORDS & set(words)
+        if words[-1] != "side":
+            parts.discard("side")  # as in "side-effects"
+        if len(words) == 1 and parts:
+            return parts
+        if words[-1] in ARTICLE_WORDS and not PART_WORDS & {words[0], *words[-2:-1]} and not PLACE_WORDS & set(words):
+            article = True  # as in "widget-post-content" after a prefix
+        elif not (words[-1] == "header" and words[-2] in ARTICLE_WORDS):
+            found |= parts
+    return set() if article else found
+
+
 class _Blocks(HTMLParser):
-    """Collects a page's elements and text blocks, outside the parts left out."""
+    """Collects a page's elements and text blocks, outside the parts that their tags leave out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -87,11 +119,14 @@ class _Blocks(HTMLParser):
                 tag in LEFT_OUT
                 or given.get("role", "").lower() in LEFT_OUT_ROLES
                 or "hidden" in given
-                or bool(name and tag != "main" and LEFT_OUT_NAME.search(name))
             )
         path = f"{self.elements[parent].path}/{tag}"
         self._open.append((tag, len(self.elements), out))
-        self.elements.append(_Element(tag, f"{path}.{name}" if name else path, parent))
+        element = _Element(tag, f"{path}.{name}" if name else path, parent, title=tag == "h1")
+        if name and not out and tag not in NEVER_PARTS:
+            words = _part_words(name)
+            element.part, element.readers = bool(words), bool(words & READERS_WORDS)
+        self.elements.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # outside foreign markup a slash does not close an element
@@ -128,8 +163,40 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
+def _holds_article(element: _Element, page: _Element) -> bool:
+    """Whether so much of the page's text is inside that the element's name must mean its layout."""
+    if element.title and 2 * element.plain > page.plain:
+        return True
+    return element.plain >= max(LONG, page.plain * (1 if element.readers else MOST))
+
+
+def _without_parts(elements: list[_Element], blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """The blocks outside the parts that class and id name."""
+    if not any(element.part for element in elements):
+        return blocks
+    _add_up(elements, blocks)
+    out = [False]
+    for element in elements[1:]:
+        out.append(out[element.parent] or element.part and not _holds_article(element, elements[0]))
+    return [block for block in blocks if not out[block[0]]]
+
+
+def _add_up(elements: list[_Element], blocks: list[tuple[int, str, int]]) -> None:
+    """Give every element the amount of text inside, and say whether a title is there."""
+    for element in elements:
+        element.plain = element.linked = 0
+    for at, text, plain in blocks:
+        elements[at].plain += plain
+        elements[at].linked += len(text) - plain
+    for element in reversed(elements[1:]):
+        parent = elements[element.parent]
+        parent.plain += element.plain
+        parent.linked += element.linked
+        parent.title |= element.title
+
+
 def _score(elements: list[_Element], blocks: list[tuple[int, str, int]]) -> None:
-    """Give every element the text and the score of the blocks inside.
+    """Give every element the amount of text and the score of the blocks inside.
 
     Text length (outside links) and punctuation are averaged per tag path, multiplied, and
     smoothed over neighbouring blocks.
@@ -143,15 +210,11 @@ def _score(elements: list[_Element], blocks: list[tuple[int, str, int]]) -> None
     fused = {path: length / n * (0.1 + marks / n) for path, (n, length, marks) in by_path.items()}
     raw = [fused[elements[at].path] for at, _, _ in blocks]
     padded = [*raw[:1], *raw, *raw[-1:]]
-    for i, (at, text, plain) in enumerate(blocks):
-        element = elements[at]
-        element.plain += plain
-        element.linked += len(text) - plain
-        element.score += min((padded[i] + 2 * raw[i] + padded[i + 2]) / 4, 2 * raw[i])
+    _add_up(elements, blocks)
+    for i, (at, _, _) in enumerate(blocks):
+        elements[at].score += min((padded[i] + 2 * raw[i] + padded[i + 2]) / 4, 2 * raw[i])
     for element in reversed(elements[1:]):
         parent = elements[element.parent]
-        parent.plain += element.plain
-        parent.linked += element.linked
         parent.score += element.score
         element.article |= element.tag in ARTICLE and element.plain > 0
         parent.article |= element.article
@@ -204,7 +267,8 @@ def extract_main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    elements, blocks = parser.elements, parser.blocks
+    elements = parser.elements
+    blocks = _without_parts(elements, parser.blocks)
     _score(elements, blocks)
     top = _article(elements)
     within = _within(elements, top)

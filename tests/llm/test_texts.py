@@ -131,6 +131,29 @@ def test_main_text_keeps_every_piece_of_the_article():
         assert extract_main_text(f"<html><body>{page}</body></html>").split("\n") == wanted
 
 
+def test_main_text_in_elements_named_after_other_parts():
+    text = "A sentence, and another one. It goes on; it ends. " * 6
+    left_out = '<div class="page-sidebar">Also read, here.</div><div id=comments><p>Nice text, thank you.</p></div>'
+    for opening in (
+        '<article class="post category-social">',
+        '<div class="elementor-widget elementor-widget-theme-post-content">',
+        '<div class="content-with-sidebar">',
+        '<div class="site-content sidebar-right">',
+        '<div class="sidebar-right">',
+        '<div class="single comments-open">',
+    ):
+        closing = f"</{opening[1:].split()[0]}>"
+        story = f"<h2 id=social-life>Life</h2><p>{text}</p>"
+        page = f"<html><body>{opening}{story}{left_out}{closing}<div class=ad>Buy, now.</div></body></html>"
+        assert extract_main_text(page) == f"Life\n{text.strip()}", opening
+
+
+def test_main_text_is_not_the_longer_comments():
+    comments = "<p>Nice text, thank you. I read it, twice.</p>" * 20
+    page = f"<body><div><h1>Title</h1><p>A short text, but whole.</p></div><div class=comments-area>{comments}</div></body>"
+    assert extract_main_text(page) == "Title\nA short text, but whole."
+
+
 def test_mix_meets_its_targets(documents):
     rows = [(i, "w " * (i % 9), s) for i, s in enumerate(["a", "b", "c", None] * 30)] + [(500, None, "a"), (500, None, "a")]
     found = mix_sources(documents(rows), ranges=4).collect()
