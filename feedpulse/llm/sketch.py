@@ -7,9 +7,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _U64 = np.uint64
 _FLUSH = 2 << 20  # hashes that a task gathers before it hands on a sketch
+_PART_BYTES = 16 << 20  # of text for each part, a few million hashes
 _SCHEMA = "part int, cells binary, counts binary"
 
 
@@ -53,7 +55,7 @@ def count_levels(
     levels: tuple[int, ...] = (2,),
     bits: int = 29,
 ) -> CountLevels:
-    """Count all hashes that ``hashes_of`` finds in the rows' batches.
+    """Count all hashes that ``hashes_of`` finds in the batches of ``rows``, a table with a ``text``.
 
     Every task makes sparse sketches of its own rows: one counter for each of 2**32 cells per
     part that occurs. Equal parts meet and are added up; of the sums only bitmaps go on, of at
@@ -61,10 +63,10 @@ def count_levels(
     size of the corpus. The more hashes repeat for a given size, the more others are reported
     along with them.
     """
-    # Parts grow with the number of rows, so a task adds up a few million cells at a time.
-    n_rows = rows.count()
-    parts = 1 << max(8, (n_rows // 4096).bit_length())
-    size = max(64, (1 << min(bits, n_rows.bit_length() + 12)) // parts)
+    # Parts grow with the amount of text, so a task adds up a few million cells at a time.
+    n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = 1 << max(8, (n_bytes // _PART_BYTES).bit_length())
+    size = max(64, (1 << min(bits, n_bytes.bit_length() + 1)) // parts)
     sizes = {level: size if level == min(levels) else max(64, size // 8) for level in levels}
     top = max(levels)
 

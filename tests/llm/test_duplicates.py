@@ -1,11 +1,14 @@
 import random
 
 import brute
+import numpy as np
 
+from feedpulse.llm import sketch
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.lines import drop_repeated_lines
 from feedpulse.llm.near_copies import group_near_copies
 from feedpulse.llm.passages import remove_repeats
+from feedpulse.llm.words import mix64
 
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "one two"), (904, "One  two"), (905, "\n\nalone here\n")]
 
@@ -54,6 +57,19 @@ def test_repeated_passages_match_brute_force(documents):
     assert sorted(map(tuple, remove_repeats(documents(rows), sketch_bits=14).collect())) == expected
 
 
+def test_sketch_parts_follow_the_amount_of_text(documents, monkeypatch):
+    monkeypatch.setattr(sketch, "_PART_BYTES", 1000)
+    hashes = mix64(np.arange(2000, dtype=np.uint64))
+
+    def hashes_of(batch):
+        for _ in range(batch.num_rows):
+            yield hashes
+
+    levels = sketch.count_levels(documents([(1, "w " * 300_000), (2, None)]).select("text"), hashes_of)
+    assert levels._parts == 1024
+    assert levels.at_least(hashes, 2).all()
+
+
 def test_a_passage_repeated_inside_one_document_goes(documents):
     passage = " ".join(f"p{i}" for i in range(35))
     row = remove_repeats(documents([(1, f"{passage} middle {passage} end")])).first()
