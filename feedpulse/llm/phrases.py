@@ -19,7 +19,7 @@ LEAST_COUNT = 30
 CONTAINED_PCT = 80
 TOP = 2000
 SCORE_SCALE = 2_000_000
-TRIGGER = 8  # one in so many words begins a chunk
+TRIGGER = 64  # one in so many words begins a chunk, besides the first of each piece
 SALTS = 64  # parts of a language that are ranked on their own first
 
 _U64 = np.uint64
