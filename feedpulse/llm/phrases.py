@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedpulse.llm.sketch import count_levels
+from feedpulse.llm.sketch import CountLevels, count_levels
 from feedpulse.llm.words import Words, mix64, split_words, text_slices
 from feedpulse.session import checkpointed
 
@@ -77,8 +78,9 @@ def phrase_counts(documents: DataFrame, most_words: int = MOST_WORDS, least: int
     Texts become chunks first, cut by content, so a passage that stands in many documents is
     one entry of a dictionary with its frequency. Phrases are counted in distinct chunks only,
     times their frequency; one that lies in two chunks belongs to the chunk that owns its first
-    word. A sketch of fixed size tells which phrases may reach ``least``, and only those are
-    spelled out and counted exactly.
+    word. Sketches of fixed size tell which phrases may reach ``least``, first those of one and
+    two words, then the longer ones made of such pairs. Only those are spelled out and counted
+    exactly.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,34 +98,47 @@ def phrase_counts(documents: DataFrame, most_words: int = MOST_WORDS, least: int
     )
     dictionary = checkpointed(chunks)
 
-    def phrases(rows: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
-        """The chunks' words and, by number of words, the hash, chunk and first word of each phrase owned."""
+    def phrases(rows: pa.RecordBatch, sizes: range, pairs: CountLevels | None) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each number of words: that number, the chunks' words, and the hash, chunk and first
+        word of each phrase owned. Longer phrases come only if all their pairs may be frequent."""
         words = split_words(rows["text"])
         own = np.asarray(rows["own"])
         coded = rows["lang"].dictionary_encode()
-        lang_codes = np.array([hash_text(x) for x in coded.dictionary.to_pylist()], _U64)[np.asarray(coded.indices)]
-        for size in range(1, most_words + 1):
+        lang_codes = np.array([_hash_text(x) for x in coded.dictionary.to_pylist()], _U64)[np.asarray(coded.indices)]
+        rare_pairs = None
+        for size in sizes:
             hashes, at = words.windows(size)
             row = np.repeat(np.arange(len(own)), np.diff(at))
             place = np.arange(len(hashes)) - at[row]
-            owned = place < own[row]
-            row = row[owned]
-            yield words, mix64(hashes[owned] ^ lang_codes[row]), row, words.first[row] + place[owned]
+            hashes, first = mix64(hashes ^ lang_codes[row]), words.first[row] + place
+            chosen = place < own[row]
+            if size == 2 and pairs:
+                rare = np.zeros(len(words.code) + 1, np.int64)
+                rare[first + 1] = ~pairs.at_least(hashes, least)
+                rare_pairs = np.cumsum(rare)
+            if size > 2:
+                chosen &= rare_pairs[first + size - 1] == rare_pairs[first]
+            yield size, words, hashes[chosen], row[chosen], first[chosen]
+
+    def sketched(sizes: range, pairs: Broadcast[CountLevels] | None) -> Broadcast[CountLevels]:
+        def repeated_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for rows in text_slices(batch):
+                times = np.minimum(np.asarray(rows["count"]), least)
+                for size, _, hashes, row, _ in phrases(rows, sizes, pairs and pairs.value):
+                    if not pairs or size > 2:
+                        yield np.repeat(hashes, times[row])
 
-    def repeated_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for rows in text_slices(batch):
-            times = np.minimum(np.asarray(rows["count"]), least)
-            for _, hashes, row, _ in phrases(rows):
-                yield np.repeat(hashes, times[row])
+        return documents.sparkSession.sparkContext.broadcast(count_levels(dictionary, repeated_hashes, (least,), sketch_bits))
 
-    levels = documents.sparkSession.sparkContext.broadcast(count_levels(dictionary, repeated_hashes, (least,), sketch_bits))
+    short = sketched(range(1, 3), None)
+    long = sketched(range(2, most_words + 1), short)
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
                 times = np.asarray(rows["count"])
-                for size, (words, hashes, row, first) in enumerate(phrases(rows), 1):
-                    likely = levels.value.at_least(hashes, least)
+                for size, words, hashes, row, first in phrases(rows, range(1, most_words + 1), short.value):
+                    likely = (long if size > 2 else short).value.at_least(hashes, least)
                     row, first = row[likely], first[likely]
                     # Words of a chunk are joined by single spaces already.
                     text = words.data.tobytes()
@@ -148,7 +163,7 @@ def phrase_counts(documents: DataFrame, most_words: int = MOST_WORDS, least: int
     return checkpointed(counts), dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("count")).alias("n"))
 
 
-def hash_text(text: str) -> int:
+def _hash_text(text: str) -> int:
     """A 64-bit hash of a short text that is the same in every process."""
     code = np.array([len(text)], _U64)
     for byte in text.encode():
