@@ -130,7 +130,7 @@ def judge_current(
     return verdict(joined.withColumnRenamed("cur_ts", "ts"), min_history=min_history).select(*VERDICT_COLUMNS, *extra)
 
 
-def judge_latest(series: DataFrame, rules: DataFrame, *, min_history: int = 1) -> DataFrame:
+def judge_latest(series: DataFrame, rules: DataFrame, *, keys: tuple[str, ...] = ("metric",), min_history: int = 1) -> DataFrame:
     """Verdict on each metric's latest bucket against its earlier same-slot buckets.
 
     ``series`` is long ``(metric, ts, date, hm, value)`` already cut to the lookback.
@@ -140,12 +140,17 @@ def judge_latest(series: DataFrame, rules: DataFrame, *, min_history: int = 1) -
     One pass over the series: a window per metric (its lookback buckets, at most
     ``days * 96`` rows) marks the latest bucket, and an aggregate on the same
     partitioning takes the current value and the quartiles of the marked history.
+
+    With further ``keys`` (besides ``metric``) the series holds several runs, each judged on
+    its own rows; the extra keys follow the verdict columns.
     """
     framed = _with_rules(series, rules).selectExpr(
-        "*", "max_by(named_struct('ts', ts, 'hm', hm, 'value', value), ts) OVER (PARTITION BY metric) AS cur"
+        "*", "max_by(named_struct('ts', ts, 'hm', hm, 'value', value), ts)"
+        f" OVER (PARTITION BY {', '.join(keys)}) AS cur",
     )
     aggs = history_stats("CASE WHEN hm = cur.hm AND ts < cur.ts THEN value END")
-    judged = framed.groupBy("metric").agg(
+    extra = [k for k in keys if k != "metric"]
+    judged = framed.groupBy(*keys).agg(
         F.expr("first(cur) AS cur"),
         F.expr("first(k_low) AS k_low"),
         F.expr("first(k_high) AS k_high"),
@@ -154,9 +159,9 @@ def judge_latest(series: DataFrame, rules: DataFrame, *, min_history: int = 1) -
     )
     judged = judged.selectExpr(
         "metric", "cur.ts AS ts", "cur.value AS value", "k_low", "k_high", "fence_digits",
-        "CAST(n_history AS BIGINT) AS n_history", "qs", "qs_scaled",
+        "CAST(n_history AS BIGINT) AS n_history", "qs", "qs_scaled", *extra,
     )
-    return verdict(judged, min_history=min_history).select(*VERDICT_COLUMNS)
+    return verdict(judged, min_history=min_history).select(*VERDICT_COLUMNS, *extra)
 
 
 def every_bucket_history(series: DataFrame, rules: DataFrame, *, days: int = HISTORY_DAYS) -> DataFrame:

@@ -95,20 +95,23 @@ def _points_expr(points) -> str:
     return f"explode(array({structs})) AS p"
 
 
-def feed_points(buckets: DataFrame, metrics=FEED_METRICS) -> DataFrame:
-    """Unpivot feed buckets into the feed metrics asked for, each with its own buckets."""
-    return _long(buckets, FEED_POINTS, metrics)
+def feed_points(buckets: DataFrame, metrics=FEED_METRICS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unpivot feed buckets into the feed metrics asked for, each with its own buckets.
+
+    ``keep`` names further bucket columns carried onto every point.
+    """
+    return _long(buckets, FEED_POINTS, metrics, keep)
 
 
-def message_points(buckets: DataFrame, metrics=MESSAGE_METRICS) -> DataFrame:
-    return _long(buckets, MESSAGE_POINTS, metrics)
+def message_points(buckets: DataFrame, metrics=MESSAGE_METRICS, keep: tuple[str, ...] = ()) -> DataFrame:
+    return _long(buckets, MESSAGE_POINTS, metrics, keep)
 
 
-def _long(buckets: DataFrame, points, metrics) -> DataFrame:
+def _long(buckets: DataFrame, points, metrics, keep) -> DataFrame:
     return (
-        buckets.selectExpr("ts", _points_expr([p for p in points if p[0] in metrics]))
+        buckets.selectExpr("ts", *keep, _points_expr([p for p in points if p[0] in metrics]))
         .where("p.present")
-        .selectExpr("p.metric AS metric", "ts", "to_date(ts) AS date", f"{slot_sql('ts')} AS hm", "p.value AS value")
+        .selectExpr("p.metric AS metric", "ts", "to_date(ts) AS date", f"{slot_sql('ts')} AS hm", "p.value AS value", *keep)
     )
 
 
