@@ -32,6 +32,7 @@ CHART_SCHEMA = T.StructType(
     ]
 )
 RUN_PARTITION = "run"
+RUN_INTERVAL = dt.timedelta(hours=24)
 
 
 def _run_key(as_of: dt.datetime) -> str:
@@ -118,6 +119,38 @@ def daily_slices_history(
     return tables.read_days(spark, target, SLICE_TABLE_SCHEMA)
 
 
+def read_slices(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a slice table that is kept by day."""
+    return tables.read_days(spark, target, SLICE_TABLE_SCHEMA)
+
+
+def daily_slices_restate(
+    spark: SparkSession, data_dir: str, as_of=None, *, target: str | None = None, since_last_run: dt.timedelta = RUN_INTERVAL
+) -> DataFrame:
+    """Publish yesterday's slices and once more every earlier day that got rows since the last run.
+
+    The run sees the rows received before ``as_of``. It first looks through the arrivals of
+    ``since_last_run`` for the dates they belong to, then computes these dates from all their
+    rows, and replaces them in the slice table at ``target``; other days stay as they are. A
+    rerun changes nothing. Returns the rows of the days it published.
+    """
+    as_of = resolve_as_of(spark, as_of)
+    target = target or f"{run_folder(spark, 'restate')}/table"
+    feed, messages = (
+        log.where(F.col("received_at") < ntz(as_of)) for log in (feed_from_dir(spark, data_dir), messages_from_dir(spark, data_dir))
+    )
+    arrived = [
+        log.where((F.col("received_at") >= ntz(as_of - since_last_run)) & (F.col("time") < ntz(yesterday(as_of)))).select("time")
+        for log in (feed, messages)
+    ]
+    late = arrived[0].unionByName(arrived[1]).select(F.to_date("time").alias("day")).distinct().collect()
+    days = sorted({yesterday(as_of), *(row["day"] for row in late)})
+    act = activity.user_activity(within_days(feed, days), within_days(messages, days), None)
+    shared_root(spark)
+    tables.replace_days(slices.as_stored(slices.slices(act)), target, "event_day", days)
+    return read_slices(spark, target).where(F.to_date("event_day").isin(days))
+
+
 def alert_check_job(spark: SparkSession, data_dir: str, as_of=None, *, outbox_path: str | None = None) -> DataFrame:
     """One 15-minute check: verdicts per metric; anomaly texts appended to the outbox once."""
     as_of = resolve_as_of(spark, as_of)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-WHOLE_PARTITION = "part"
 DAY_PARTITION = "day"
 
 
@@ -34,20 +33,44 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def replace_table(df: DataFrame, root: str) -> None:
     """Make the rows of ``df`` the whole content of the table at ``root``.
 
-    They are written as one partition, which Spark swaps for the old one when all files are
-    complete, so a failed write leaves the former rows. ``df`` is first asked for one row, as
-    an empty result has no partition to swap; pass it stored if it is costly to compute.
+    The new rows are written beside the table and take its place when all files are complete, so
+    a failed write leaves the former rows. Any reader of the folder finds the columns of ``df``
+    and nothing else. The rows that were replaced stay in a folder next to it (``_<name>.spare``),
+    which the next run writes over. Folders are renamed, so readers may briefly find no table,
+    never a part of one. One writer at a time.
     """
-    if df.isEmpty():
-        df.write.mode("overwrite").parquet(f"{root}/{WHOLE_PARTITION}=all")
-        return
-    (
-        df.withColumn(WHOLE_PARTITION, F.lit("all"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(WHOLE_PARTITION)
-        .parquet(root)
-    )
+    parent, name = root.rstrip("/").rsplit("/", 1)
+    spare, moved = f"{parent}/_{name}.spare", f"{parent}/_{name}.moved"
+    folders = _Folders(df.sparkSession, root)
+    if folders.exists(moved):  # a run ended between its renames; its rows are complete
+        _swap(folders, root, spare, moved)
+    df.write.mode("overwrite").parquet(spare)
+    if folders.exists(root):
+        folders.rename(root, moved)
+    _swap(folders, root, spare, moved)
+
+
+def _swap(folders: _Folders, root: str, spare: str, moved: str) -> None:
+    """Put the spare table in place of the one that was moved away, and keep that as the spare."""
+    if not folders.exists(root):
+        folders.rename(spare, root)
+    if folders.exists(moved):
+        folders.rename(moved, spare)
+
+
+class _Folders:
+    """Looks up and renames folders in the store that holds ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._store = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._store.exists(self._path(path))
+
+    def rename(self, old: str, new: str) -> None:
+        if not self._store.rename(self._path(old), self._path(new)):
+            raise OSError(f"cannot rename {old} to {new}")
 
 
 def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

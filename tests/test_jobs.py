@@ -4,6 +4,7 @@ import datetime as dt
 
 from feedpulse.plans import alerts, etl, jobs
 from feedpulse.plans.clock import DEFAULT_AS_OF
+from feedpulse.sources.schemas import SLICE_TABLE_SCHEMA
 
 
 def as_set(df):
@@ -27,7 +28,8 @@ def test_slice_table_replaces_contents(spark, sf0001, scratch):
     back = jobs.daily_slices_table(spark, sf0001, target=target)
     assert as_set(back) == as_set(etl.stored_slices(spark, sf0001))
     # any reader of the folder sees the new day alone
-    assert as_set(spark.read.parquet(target).select(back.columns)) == as_set(back)
+    assert as_set(spark.read.parquet(target)) == as_set(back)
+    assert spark.read.parquet(target).columns == SLICE_TABLE_SCHEMA.fieldNames()
     assert jobs.daily_slices_table(spark, sf0001, "2025-06-02 08:00:00", target=target).count() == 0
 
 
@@ -95,7 +97,6 @@ def test_slice_history_empties_a_day_without_rows(spark, sf0001, scratch):
     from pyspark.sql import functions as F
 
     from feedpulse.sources import tables
-    from feedpulse.sources.schemas import SLICE_TABLE_SCHEMA
 
     target = f"{scratch}/history"
     jobs.daily_slices_history(spark, sf0001, ["2025-03-21 06:00:00", "2025-03-22 06:00:00"], target=target)
@@ -110,3 +111,49 @@ def test_slice_history_empties_a_day_without_rows(spark, sf0001, scratch):
     out = jobs.daily_slices_history(spark, empty_logs, ["2025-03-21 06:00:00"], target=target)
     days = {r[0] for r in out.select(F.to_date("event_day")).distinct().collect()}
     assert dt.date(2025, 3, 20) not in days and dt.date(2025, 3, 21) in days
+
+
+def test_a_failed_write_keeps_the_table(spark, scratch):
+    import pytest
+
+    from feedpulse.sources import tables
+
+    root = f"{scratch}/numbers"
+    for n in (3, 5):
+        tables.replace_table(spark.range(n), root)
+        with pytest.raises(Exception):
+            tables.replace_table(spark.range(4).selectExpr("id", "assert_true(id < 2, 'broken')"), root)
+        assert spark.read.parquet(root).count() == n and spark.read.parquet(root).columns == ["id"]
+
+
+def test_a_run_that_ended_between_its_renames_is_completed(spark, scratch):
+    import os
+
+    from feedpulse.sources import tables
+
+    root = f"{scratch}/numbers"
+    tables.replace_table(spark.range(3), root)
+    tables.replace_table(spark.range(5), root)
+    os.rename(root, f"{scratch}/_numbers.moved")  # as left by a run that was stopped there
+    tables.replace_table(spark.range(7), root)
+    assert spark.read.parquet(root).count() == 7
+    assert sorted(os.listdir(scratch)) == ["_numbers.spare", "numbers"]
+
+
+def test_restated_days_equal_a_backfill_of_received_rows(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from feedpulse.functions.timeframe import ntz
+
+    target = f"{scratch}/slices"
+    runs = [dt.datetime(2025, 3, day, 6) for day in range(2, 7)]
+    for as_of in [*runs, runs[-1]]:
+        days = jobs.daily_slices_restate(spark, sf0001, as_of, target=target)
+    logs = f"{scratch}/received"
+    for t in ("feed_actions", "message_actions"):
+        spark.read.parquet(f"{sf0001}/{t}.parquet").where(F.col("received_at") < ntz(runs[-1])).write.parquet(f"{logs}/{t}.parquet")
+    expected = etl.daily_slices_all_days(spark, logs).where(F.to_date("event_day") < dt.date(2025, 3, 6))
+    assert as_set(jobs.read_slices(spark, target)) == as_set(expected)
+    found = {r[0].date() for r in days.select("event_day").distinct().collect()}
+    assert dt.date(2025, 3, 5) in found and len(found) > 1
+    assert as_set(days) == as_set(expected.where(F.to_date("event_day").isin(found)))
