@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.timeframe import lookback_frame, midnight, parse_as_of, run_date
-from feedpulse.operators import anomaly, notifications, series
+from feedpulse.operators import anomaly, breakdown, notifications, series
 from feedpulse.plans.clock import resolve_as_of
+from feedpulse.session import checkpointed
 from feedpulse.sources.logs import feed_from_dir, messages_from_dir, rules_from_dir
 
 
@@ -148,6 +149,14 @@ def alert_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anomaly of the backtest per gender, age, system and city, against the segment's usual value."""
+    long = checkpointed(full_series(spark, data_dir))  # one row per metric and bucket
+    anomalies = anomaly.judge_every_bucket(long, rules_from_dir(spark, data_dir)).where("is_anomaly")
+    feed, messages = feed_from_dir(spark, data_dir), messages_from_dir(spark, data_dir)
+    return breakdown.explain_anomalies(checkpointed(anomalies), long, feed, messages)
+
+
 def alert_thresholds(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Today's fences for every rule's metric and each of the 96 slots."""
     as_of = resolve_as_of(spark, as_of)
