@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
@@ -68,36 +68,42 @@ def _prefix(shingles: np.ndarray, levels: CountLevels, pct: int) -> tuple[np.nda
         "n": n,
         "matches": best,
         "rest": n - base - best,
-        # Shingles that occur nowhere else leave room for partners up to this size only.
-        "largest": (100 + pct) * int(np.count_nonzero(rank)) // pct - n,
+        "shared": int(np.count_nonzero(rank)),  # all that a partner can have of it
         "common": int(1000 * rank.sum(dtype=np.int64) // n),
     }
 
 
-def _sizes_fit(other: str, pct: int, own: str = "") -> Column:
-    """Whether two sets can be similar by their sizes and by the shingles only they have."""
-    return F.expr(
-        f"100 * least({own}n, {other}.n) >= {pct} * greatest({own}n, {other}.n)"
-        f" and {own}n <= {other}.largest and {other}.n <= {own}largest"
-    )
+def _enough(overlap: str, x: str, y: str, pct: int) -> str:
+    """SQL: whether two sets with at most ``overlap`` in common can be similar enough."""
+    return f"{100 + pct} * ({overlap}) >= {pct} * ({x}n + {y}n)"
+
 
+def _compared(pairs: DataFrame, sets: DataFrame, pct: int, prefix_of: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """The pairs (``a``, ``b``) with the ``overlap`` of their whole sets, and whether they are ``similar``.
 
-def _verified(pairs: DataFrame, sets: DataFrame, pct: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
+    With ``prefix_of``, ``outside`` lists the shingles of that prefix of ``a`` which ``b`` lacks.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = np.zeros(len(batch), bool)
+            overlap, similar, outside = np.zeros(len(batch), np.int64), np.zeros(len(batch), bool), []
             for i, (x, y) in enumerate(zip(batch["set_a"], batch["set_b"])):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                at = np.searchsorted(y, x)
-                shared = int(np.count_nonzero(y[np.minimum(at, len(y) - 1)] == x))
-                good[i] = 100 * shared >= pct * (len(x) + len(y) - shared)
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(good)), batch["b"].filter(pa.array(good))], ["a", "b"])
+                overlap[i] = np.count_nonzero(_contains(y, x))
+                similar[i] = 100 * overlap[i] >= pct * (len(x) + len(y) - overlap[i])
+                looked_up = prefix_of(x) if prefix_of else x[:0]
+                outside.append(looked_up[~_contains(y, looked_up)].view(np.int64))
+            columns = [batch["a"], batch["b"], pa.array(overlap), pa.array(similar), pa.array(outside, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "overlap", "similar", "outside"])
 
     first = sets.select(F.col("code").alias("a"), F.col("shingles").alias("set_a"))
     second = sets.select(F.col("code").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    whole = pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b")
+    return whole.mapInArrow(compare, "a long, b long, overlap long, similar boolean, outside array<long>")
+
+
+def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
 def group_near_copies(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
@@ -110,8 +116,9 @@ def group_near_copies(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT
     Documents with equal sets count as one from the start. Only documents most of whose
     shingles occur elsewhere can have partners; their prefixes are joined by shingle. To keep
     large groups of copies from forming all their pairs, each document is first compared with
-    one document of a shared posting list; then only pairs that are still apart are formed, so
-    every link that could join two groups is tested.
+    one document of a shared posting list; then only pairs that are still apart are formed. What
+    two documents have in common with the same third one bounds what they can share, which
+    leaves few pairs of a large group. Every link that could join two groups is tested.
     """
     spark = documents.sparkSession
 
@@ -154,47 +161,67 @@ def group_near_copies(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT
                 columns[name] = np.repeat(np.array([facts[name] for _, facts in found], np.int64), lengths)
             yield pa.RecordBatch.from_pydict(columns)
 
-    facts = "n long, matches long, rest long, largest long, common long"
+    facts = "n long, matches long, rest long, shared long, common long"
     postings = checkpointed(sets.mapInArrow(prefixes, f"shingle long, code long, {facts}"))
-    levels.destroy()  # all that it was used for is stored
     # The original of edited copies has the fewest shingles of its own, so most copies match it:
     # each document is compared with the most common one of the lists that it shares.
     most_common = postings.groupBy("shingle").agg(
-        F.max_by(F.struct("code", "n", "largest"), F.struct("common", "code")).alias("other")
+        F.max_by(F.struct("code", "n", "shared"), F.struct("common", "code")).alias("other")
     )
     shared = (
         postings.join(most_common, "shingle")
         .where("code != other.code")
-        .where(_sizes_fit("other", similarity_pct))
+        .where(_enough("least(n, other.n, shared, other.shared)", "", "other.", similarity_pct))
         .groupBy("code", F.col("other.code").alias("partner"))
         .count()
     )
     best = shared.groupBy(F.col("code").alias("a")).agg(F.max_by("partner", F.struct("count", "partner")).alias("b"))
-    matched = checkpointed(_verified(best, sets, similarity_pct))
+
+    def prefix_of(shingles: np.ndarray) -> np.ndarray:
+        return _prefix(shingles, levels.value, similarity_pct)[0]
+
+    compared = checkpointed(_compared(best, sets, similarity_pct, prefix_of))
+    levels.destroy()  # all that it was used for is stored
     # Documents that match the same one are connected already; only pairs across groups are left.
-    groups = sets.join(matched, sets["code"] == matched["a"], "left").select("code", F.coalesce("b", "code").alias("component"))
-    placed = postings.join(groups, "code")
+    groups = sets.join(compared, sets["code"] == compared["a"], "left").select(
+        "code", F.expr("CASE WHEN similar THEN b ELSE code END AS component"), F.col("b").alias("pivot"), "overlap", "outside"
+    )
+    placed = postings.join(groups, "code").select(
+        "*",
+        F.expr("array_contains(outside, shingle)").alias("is_outside"),
+        # Whether every shingle that it shares with others but not with its pivot is looked up.
+        F.expr("size(outside) = shared - overlap").alias("complete"),
+    ).drop("outside")
     open_lists = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     left = checkpointed(placed.join(open_lists.where("low != high").select("shingle"), "shingle").drop("common"))
-    x, y = left.alias("x"), left.alias("y")
-    apart = (
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.component") < F.col("y.component"))
-        & _sizes_fit("y", similarity_pct, "x.")
+    # Two sets share at most the smaller part that each has of their pivot, and of what lies
+    # outside it. If the first is too little, they meet at a shingle that their pivot lacks, and
+    # need not be formed at the many that all of its copies have.
+    sides = left.select("*", F.expr("shared - overlap").alias("others"))
+    enough_inside = _enough("least(x.overlap, y.overlap)", "x.", "y.", similarity_pct)
+    enough_in_all = _enough("least(x.overlap, y.overlap) + least(x.others, y.others)", "x.", "y.", similarity_pct)
+    is_rare = f"coalesce(x.pivot = y.pivot AND x.complete AND y.complete AND NOT {enough_inside}, false)"
+    apart = F.expr(
+        f"""x.shingle = y.shingle AND x.component < y.component
+        AND {_enough("least(x.n, y.n, x.shared, y.shared)", "x.", "y.", similarity_pct)}
+        AND coalesce(x.pivot <> y.pivot OR {enough_in_all}, true) AND (x.is_outside OR NOT {is_rare})
+        AND NOT x.pivot <=> y.code AND NOT y.pivot <=> x.code"""  # those were compared
     )
     # Shared shingles outside the prefixes are at most as many as the longer rest holds.
     most = F.count("*") + F.max(F.greatest("x.rest", "y.rest"))
     across = (
-        x.join(y, apart)
+        sides.alias("x")
+        .join(sides.alias("y"), apart)
         .groupBy(F.col("x.code").alias("a"), F.col("y.code").alias("b"))
         .agg(
+            F.expr(f"max({is_rare})").alias("rare"),
             (F.count("*") >= F.max(F.least("x.matches", "y.matches"))).alias("enough"),
             ((100 + similarity_pct) * most >= similarity_pct * F.max(F.col("x.n") + F.col("y.n"))).alias("possible"),
         )
-        .where("enough and possible")
+        .where("rare OR enough AND possible")
         .select("a", "b")
     )
-    links = matched.unionByName(_verified(across, sets, similarity_pct))
+    links = compared.unionByName(_compared(across, sets, similarity_pct)).where("similar")
     joined = connected_components(links)
     groups = sets.join(joined, sets["code"] == joined["id"], "left").select(
         F.col("code").alias("id"), F.coalesce("component", "code").alias("component")
