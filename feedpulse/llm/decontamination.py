@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from feedpulse.llm.words import mix64, split_words, text_slices
+from feedpulse.llm.words import Words, mix64, split_words, text_slices
 
 SHINGLE_WORDS = 5
 CONTAINMENT_PCT = 80
@@ -46,6 +46,14 @@ class ItemIndex:
                 order = np.argsort(minima)
                 tables.append((minima[order], np.array(members)[order]))
             self.classes[longest] = tables
+        # Items too short for a run of that size are one run, by their number of words.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        lengths = np.diff(words.first)
+        for size in sorted({int(n) for n in lengths if 0 < n < SHINGLE_WORDS}):
+            runs, at = words.windows(size)
+            self.short[size] = defaultdict(list)
+            for i in np.flatnonzero(lengths == size):
+                self.short[size][int(runs[at[i]])].append(int(i))
 
     def candidates(self, hashes: np.ndarray, at: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of text and item that share a minimum; text ``i`` has ``hashes[at[i]:at[i + 1]]``."""
@@ -74,14 +82,25 @@ class ItemIndex:
                     found.update((int(text[where]), int(i)) for i in members[low[where] : high[where]])
         return found
 
+    def short_items(self, words: Words) -> set[tuple[int, int]]:
+        """Pairs of text and item where an item of few words stands in the text as it is."""
+        found: set[tuple[int, int]] = set()
+        for size, items in self.short.items():
+            runs, at = words.windows(size)
+            for where in np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64))):
+                text = int(np.searchsorted(at, where, side="right")) - 1
+                found.update((text, i) for i in items[int(runs[where])])
+        return found
+
 
 def find_items(documents: DataFrame, items: DataFrame, containment_pct: int = CONTAINMENT_PCT) -> DataFrame:
     """Documents that contain a benchmark item: ``doc_id``, ``item_id`` and ``containment``.
 
     An item is contained when at least ``containment_pct`` of its distinct 5-word runs, A-Z
     lower-cased, occur in the document. MinHash proposes pairs and the exact sets decide; an
-    item standing in one piece is missed with a chance of less than one in a million. Items of
-    fewer than five words, and null texts on either side, match nothing.
+    item standing in one piece is missed with a chance of less than one in a million. An item of
+    fewer than five words is one run, which a document has or has not. Items without words, and
+    null texts on either side, match nothing.
 
     Items are read in blocks of bounded size and each block is held against all documents where
     they are read, so neither a long document nor a common item moves any text.
@@ -101,8 +120,9 @@ def _search(index, containment_pct: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
-                hashes, at = split_words(rows["text"], lower=True).windows(SHINGLE_WORDS)
-                pairs = []
+                words = split_words(rows["text"], lower=True)
+                hashes, at = words.windows(SHINGLE_WORDS)
+                pairs = [(rows["doc_id"][text].as_py(), index.value.ids[item], 1.0) for text, item in sorted(index.value.short_items(words))]
                 for text, item in sorted(index.value.candidates(hashes, at)):
                     wanted = index.value.sets[item]
                     shared = int(np.count_nonzero(np.isin(wanted, hashes[at[text] : at[text + 1]])))

@@ -20,10 +20,18 @@ MENU_SEPARATORS = 3
 # A longer line must end as a sentence does; closing quotes or brackets may follow.
 LONG_LINE_CHARS = 120
 SENTENCE_END = r"[.!?…:;。！？؟।]"
-NOTICE = (
-    r"(?i)\b(cookie (policy|settings)|accept (all )?cookies|enable javascript|privacy policy|terms of (use|service)"
-    r"|all rights reserved|sign (in|up) (to|for)|subscribe to our|share (this|on) (facebook|twitter)|lorem ipsum)\b"
+# Phrases of site notices in English, French, German and Spanish.
+NOTICES = (
+    r"cookie (policy|settings)|accept (all )?cookies|enable javascript|privacy policy|terms of (use|service)",
+    r"all rights reserved|sign (in|up) (to|for)|subscribe to our|share (this|on) (facebook|twitter)|lorem ipsum",
+    r"accepter (tous )?les cookies|gestion des cookies|activer javascript|politique de confidentialité|mentions légales",
+    r"conditions (générales )?d['’]utilisation|tous droits réservés|abonnez-vous à|partager sur (facebook|twitter)",
+    r"(alle )?cookies akzeptieren|cookie-einstellungen|javascript aktivieren|datenschutzerklärung|nutzungsbedingungen",
+    r"alle rechte vorbehalten|newsletter abonnieren|auf (facebook|twitter) teilen",
+    r"aceptar (todas )?las cookies|política de (cookies|privacidad)|active javascript|aviso legal|(términos|condiciones) de uso",
+    r"todos los derechos reservados|suscríbete a|compartir en (facebook|twitter)",
 )
+NOTICE = rf"(?iu)(?<!\p{{L}})({'|'.join(NOTICES)})(?!\p{{L}})"
 LONGEST_NOTICE_CHARS = 200
 
 
@@ -115,11 +123,10 @@ def judge(text: Column) -> Column:
 def clean_documents(documents: DataFrame) -> DataFrame:
     """The documents worth keeping, without their failing lines; columns as given."""
     # Exploding one struct computes it once for both the filter and the new text.
-    judged = documents.select("*", F.explode(F.array(judge(F.col("text")))).alias("_judged"))
-    clean = judged.where("_judged.kept").withColumn("text", F.col("_judged.clean_text"))
-    if "n_chars" in documents.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast("long"))
-    return clean.select(*documents.columns)
+    judged = documents.select(F.struct("*").alias("document"), F.explode(F.array(judge(F.col("text")))).alias("judged"))
+    clean = F.col("judged.clean_text")
+    changed = {"text": clean, "n_chars": F.length(clean).cast("long")}
+    return judged.where("judged.kept").select(*[changed.get(c, F.col("document")[c]).alias(c) for c in documents.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

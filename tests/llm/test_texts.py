@@ -172,13 +172,13 @@ def test_targets_share_out_what_full_sources_leave():
 def test_benchmark_items_are_found_in_long_documents(spark, documents):
     rng = random.Random(7)
     words = [f"t{i}" for i in range(3000)]
-    items = [(i, " ".join(rng.choices(words, k=rng.randint(5, 70)))) for i in range(40)] + [(98, None), (99, "too short")]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(5, 70)))) for i in range(40)] + [(98, None), (99, "two words")]
     rows = [(i, " ".join(rng.choices(words, k=4000)) + f" {items[i][1].upper()} " + " ".join(rng.choices(words, k=rng.randint(0, 900)))) for i in range(0, 40, 2)]
-    rows += [(100, None), (101, "too short"), (102, " ".join(rng.choices(words, k=500)))]
+    rows += [(100, None), (101, "two words"), (102, " ".join(rng.choices(words, k=500)))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in find_items(documents(rows), benchmark).collect()}
-    assert found == {(i, i) for i in range(0, 40, 2)}
-    assert {r["doc_id"] for r in remove_contaminated(documents(rows), benchmark).collect()} == {100, 101, 102}
+    assert found == {(i, i) for i in range(0, 40, 2)} | {(101, 99)}
+    assert {r["doc_id"] for r in remove_contaminated(documents(rows), benchmark).collect()} == {100, 102}
 
 
 def test_no_benchmark_items(spark, documents):
@@ -190,3 +190,22 @@ def test_word_pattern_is_the_one_of_the_brute_force_versions():
     from feedpulse.llm.words import WORD
 
     assert re.compile(WORD).pattern == brute.WORD.pattern
+
+
+def test_short_benchmark_items_match_as_they_stand(spark, documents):
+    rows = [(1, "what is  The Capital of peru today"), (2, "the capital is not of peru"), (3, "Capital of"), (4, None), (5, "x " * 50_000 + "the capital of peru")]
+    items = [(1, "The capital of Peru"), (2, "capital"), (3, ""), (4, None), (5, "of capital")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["containment"]) for r in find_items(documents(rows), benchmark).collect()}
+    assert found == {(i, 1, 1.0) for i in (1, 5)} | {(i, 2, 1.0) for i in (1, 2, 3, 5)}
+
+
+@pytest.mark.parametrize(
+    "notice",
+    ["Accept all cookies", "Tous droits réservés.", "Alle Rechte vorbehalten", "POLÍTICA DE PRIVACIDAD", "Conditions d’utilisation", "Nutzungsbedingungen", "Aviso legal"],
+)
+def test_notices_go_in_every_language(documents, notice):
+    prose = "\n".join(" ".join(f"word{i}x{k}" for k in range(9)) + "." for i in range(12))
+    frame = documents([(1, f"{prose}\n{notice}")]).selectExpr("*", "1 AS document", "2 AS judged")
+    row = clean_documents(frame).first()
+    assert (row["text"], row["n_chars"], row["document"], row["judged"]) == (prose, len(prose), 1, 2)
