@@ -44,3 +44,43 @@ FROM feed_actions
 WHERE CAST(time AS DATE) >= DATE '$week_start' AND CAST(time AS DATE) < DATE '$today' AND action IN ('view', 'like')
 GROUP BY 1
 """
+
+ROLLING_ACTIVE_USERS_SQL = """
+WITH a AS (SELECT DISTINCT CAST(time AS DATE) AS d, user_id FROM feed_actions WHERE user_id IS NOT NULL),
+c AS (
+  SELECT CAST(unnest(generate_series(min(CAST(time AS DATE)), max(CAST(time AS DATE)), INTERVAL 1 DAY)) AS DATE) AS event_day
+  FROM feed_actions
+), w AS (SELECT CAST(unnest([1, 7, 28]) AS INTEGER) AS window_days)
+SELECT event_day, window_days, count(DISTINCT user_id) AS active_users
+FROM c CROSS JOIN w LEFT JOIN a ON a.d > event_day - window_days AND a.d <= event_day
+GROUP BY 1, 2
+"""
+
+USER_SESSIONS_SQL = """
+WITH e AS (
+  SELECT user_id, time, action, post_id, false AS sent FROM feed_actions WHERE user_id IS NOT NULL
+  UNION ALL SELECT user_id, time, NULL, NULL, true FROM message_actions WHERE user_id IS NOT NULL
+), b AS (
+  SELECT *, CASE WHEN time <= lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins FROM e
+), s AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY time) AS visit FROM b)
+SELECT user_id, min(time) AS session_start, max(time) AS session_end, count(*) FILTER (WHERE action = 'view') AS views,
+       count(*) FILTER (WHERE action = 'like') AS likes, count(*) FILTER (WHERE sent) AS messages_sent, count(DISTINCT post_id) AS posts
+FROM s GROUP BY user_id, visit
+"""
+
+USER_PROFILE_HISTORY_SQL = """
+WITH e AS (
+  SELECT user_id, CAST(time AS DATE) AS d, gender, age, os, city FROM feed_actions
+  UNION ALL SELECT user_id, CAST(time AS DATE), gender, age, os, city FROM message_actions
+), n AS (SELECT *, count(*) AS n FROM e WHERE user_id IS NOT NULL GROUP BY ALL),
+best AS (
+  SELECT * FROM n QUALIFY row_number() OVER (
+    PARTITION BY user_id, d ORDER BY n DESC, gender NULLS FIRST, age NULLS FIRST, os NULLS FIRST, city NULLS FIRST) = 1
+), changed AS (
+  SELECT * FROM best WINDOW u AS (PARTITION BY user_id ORDER BY d)
+  QUALIFY row_number() OVER u = 1 OR lag(gender) OVER u IS DISTINCT FROM gender OR lag(age) OVER u IS DISTINCT FROM age
+    OR lag(os) OVER u IS DISTINCT FROM os OR lag(city) OVER u IS DISTINCT FROM city
+)
+SELECT user_id, d AS valid_from, CAST(lead(d) OVER (PARTITION BY user_id ORDER BY d) - 1 AS DATE) AS valid_to, gender, age, os, city
+FROM changed
+"""

@@ -3,7 +3,8 @@
 import pytest
 from compare import diff, duck, rows_of
 
-from feedpulse.plans import alerts, alerts_sql, audience, audience_sql, etl, etl_sql, jobs, loads, loads_sql, quality, quality_sql, report, report_sql
+from feedpulse.plans import alerts, alerts_sql, audience, audience_sql, etl, etl_sql, event_store, event_store_sql, jobs
+from feedpulse.plans import loads, loads_sql, quality, quality_sql, report, report_sql
 from feedpulse.plans.clock import DEFAULT_AS_OF, DEFAULT_REPLAY_DAY
 from feedpulse.plans.sql_params import render
 
@@ -23,6 +24,10 @@ CASES = {
     "user_retention": (audience.user_retention, audience_sql.USER_RETENTION_SQL),
     "audience_growth_weekly": (audience.audience_growth_weekly, audience_sql.AUDIENCE_GROWTH_WEEKLY_SQL),
     "weekly_post_engagement": (audience.weekly_post_engagement, audience_sql.WEEKLY_POST_ENGAGEMENT_SQL),
+    "rolling_active_users": (audience.rolling_active_users, audience_sql.ROLLING_ACTIVE_USERS_SQL),
+    "user_sessions": (audience.user_sessions, audience_sql.USER_SESSIONS_SQL),
+    "user_profile_history": (audience.user_profile_history, audience_sql.USER_PROFILE_HISTORY_SQL),
+    "event_store_job": (event_store.event_store_job, event_store_sql.EVENT_STORE_SQL),
     "daily_report_job": (jobs.daily_report_job, report_sql.DAILY_KPIS_SQL),
     "user_feed_activity": (etl.user_feed_activity, etl_sql.USER_FEED_ACTIVITY_SQL),
     "user_messages_sent": (etl.user_messages_sent, etl_sql.USER_MESSAGES_SENT_SQL),
