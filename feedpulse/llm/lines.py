@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.words import WORD, words
 from feedpulse.session import checkpointed
 
 NEAR_WORDS = 5  # shorter lines are only compared as a whole
-BROADCAST_ROWS = 1_000_000  # of a few numbers each
+FILTER_BITS = 29  # at most, as a power of two: 64 MB
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Compute a table, and have it broadcast if it is small."""
-    df = checkpointed(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _among(hashes: DataFrame, column: str) -> tuple[DataFrame, Column]:
+    """A small table and a condition to find rows whose ``column`` is one of ``hashes``.
+
+    The table is a bitmap of limited size with a bit for every hash. Hashes can share a bit, so a
+    few others are found as well.
+    """
+    hashes = checkpointed(hashes)
+    bits = min(FILTER_BITS, max(15, hashes.count().bit_length() + 9))
+
+    def bit(name: str) -> str:
+        return f"(({name} & {(1 << bits) - 1}L) + 1)"
+
+    only = hashes.columns[0]
+    bitmaps = hashes.groupBy(F.expr(f"bitmap_bucket_number({bit(only)}) AS bucket")).agg(
+        F.expr(f"bitmap_construct_agg(bitmap_bit_position({bit(only)})) AS bitmap")
+    )
+    at = f"CAST(bitmap_bit_position({bit(column)}) AS INT)"
+    byte = f"ascii(decode(substring(bitmap, {at} DIV 8 + 1, 1), 'ISO-8859-1'))"
+    found = f"bucket = bitmap_bucket_number({bit(column)}) AND shiftright({byte}, {at} & 7) & 1 = 1"
+    return F.broadcast(bitmaps), F.expr(found)
 
 
 def _halves(w: Column) -> Column:
@@ -61,32 +77,34 @@ def _deletions(w: Column) -> Column:
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
-    """The ``code`` of every distinct line that has an earlier one a word apart."""
-    worded = lines.select("code", "place", words(F.col("line")).alias("w")).where(F.size("w") >= NEAR_WORDS)
-    halves = worded.select("code", "place", "w", F.explode(_halves(F.col("w"))).alias("half"))
-    shared = _small(
-        halves.groupBy("half").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low != high").select("half")
-    )
-    suspects = checkpointed(
-        halves.join(shared, "half", "left_semi").groupBy("code").agg(F.min("place").alias("place"), F.first("w").alias("w"))
-    )
-    variants = suspects.select("code", "place", F.posexplode(_deletions(F.col("w"))).alias("gap", "variant"))
-    originals = suspects.select(F.col("place").alias("other"), F.col("code").alias("other_code"), _whole(F.col("w")).alias("variant"))
-    # One word changed: equal without the word at the same position.
-    earliest = _small(
-        variants.groupBy("variant", "gap")
-        .agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-        .where("earliest < latest")
-        .drop("latest")
+    """The ``place`` of every distinct line that has an earlier one a word apart.
+
+    Only lines that share a half with another one are compared, so few texts are shuffled.
+    """
+    worded = lines.select("code", "place", words(F.col("line")).alias("w"))
+    # A filter on the number of words would split every line a second time.
+    long_enough = F.when(F.size("w") >= NEAR_WORDS, _halves(F.col("w")))
+    halves = worded.select("code", "place", "w", F.explode(long_enough).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low != high")
+    suspects = (
+        halves.join(*_among(shared.select("half"), "half"), "left_semi")
+        .groupBy("code")
+        .agg(F.min("place").alias("place"), F.first("w").alias("w"))
     )
-    changed = variants.join(earliest, ["variant", "gap"]).where("earliest < place").select("code")
+    # Gap 0 is the whole line, gap n the line without its nth word.
+    forms = F.concat(F.array(_whole(F.col("w"))), _deletions(F.col("w")))
+    variants = suspects.select("place", F.posexplode(forms).alias("gap", "variant"))
+    # Equal without the word at the same position: one word changed. Equal as a whole: other white space.
+    alike = F.row_number().over(Window.partitionBy("variant", "gap").orderBy("place")) > 1
     # One word more or less: one line is the other without a word.
-    longer = checkpointed(variants.join(_small(originals), "variant").select("code", "place", "other", "other_code"))
-    added = longer.select(F.when(F.col("other") < F.col("place"), F.col("code")).otherwise(F.col("other_code")).alias("code"))
-    # The same words with other white space between them.
-    first = originals.groupBy("variant").agg(F.min("other").alias("earliest"))
-    spaced = originals.join(first, "variant").where("earliest < other").select(F.col("other_code").alias("code"))
-    return changed.unionByName(added).unionByName(spaced).distinct()
+    before = Window.partitionBy("variant").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    shorter, longer = F.min("gap").over(before) == 0, F.max("gap").over(before) > 0
+    return (
+        variants.select("place", "gap", alike.alias("alike"), shorter.alias("shorter"), longer.alias("longer"))
+        .where("alike OR (gap > 0 AND shorter) OR (gap = 0 AND longer)")
+        .select("place")
+        .distinct()
+    )
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -103,9 +121,11 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
         .where(F.col("line").rlike(WORD))
         .select(F.xxhash64("line").alias("code"), F.struct("doc_id", "at", "_row").alias("place"), "line")
     )
-    near = _near_repeats(lines)
-    firsts = lines.groupBy("code").agg(F.min("place").alias("place")).join(near, "code", "left_anti")
-    staying = firsts.groupBy(F.col("place._row").alias("_row")).agg(F.collect_list("place.at").alias("_staying"))
+    firsts = lines.groupBy("code").agg(F.min("place").alias("place"))
+    places = firsts.select("place._row", F.col("place.at").alias("first"), F.lit(None).cast("int").alias("near")).unionByName(
+        _near_repeats(lines).select("place._row", F.lit(None).cast("int").alias("first"), F.col("place.at").alias("near"))
+    )
+    staying = places.groupBy("_row").agg(F.array_except(F.collect_list("first"), F.collect_list("near")).alias("_staying"))
     joined = keyed.join(staying, "_row", "left")
     split = F.split("text", "\n")
     kept = F.filter(

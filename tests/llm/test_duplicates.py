@@ -87,3 +87,18 @@ def test_repeated_lines_match_brute_force(documents):
 def test_equal_rows_keep_the_same_lines(documents):
     found = drop_repeated_lines(documents([(1, "a line\nanother"), (1, "a line\nanother"), (2, "a line")])).collect()
     assert sorted((r["doc_id"], r["text"]) for r in found) == [(1, "a line\nanother"), (1, "a line\nanother"), (2, "")]
+
+
+def test_lines_are_compared_without_joining_them(spark, documents):
+    rows = edited_copies(5)
+    frame = documents(rows)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        found = drop_repeated_lines(frame)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {r["doc_id"]: r["text"] for r in found.collect()} == brute.without_repeated_lines(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Only the documents themselves are joined, with the lines that stay in them.
+    assert plan.count("SortMergeJoin") == 1
