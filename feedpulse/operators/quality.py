@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LATE_AFTER_MINUTES = 15
+ROWS_PER_TASK = 1_000_000  # whole rows that a task holds in memory to find equal ones
 
 
 def attribute_conflicts(log: DataFrame, log_name: str) -> DataFrame:
@@ -32,9 +33,13 @@ def daily_quality(log: DataFrame, log_name: str, invalid: str) -> DataFrame:
 
     Identical rows are collapsed by one group-by on every column (NULLs equal); the
     per-date counts are sums over those groups. ``invalid`` is a SQL condition.
+
+    Most rows are distinct, so grouping them before the shuffle would only fill memory with a
+    whole input split. They are dealt out first, to more tasks the more rows there are.
     """
     late = f"received_at > time + INTERVAL {LATE_AFTER_MINUTES} MINUTES"
-    distinct_rows = log.groupBy(*log.columns).agg(F.expr("count(*) AS n"))
+    parts = log.count() // ROWS_PER_TASK + 1
+    distinct_rows = log.repartition(parts, *log.columns).groupBy(*log.columns).agg(F.expr("count(*) AS n"))
     return (
         distinct_rows.groupBy(F.expr("to_date(time) AS event_day"))
         .agg(

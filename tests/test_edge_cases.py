@@ -50,3 +50,15 @@ def test_sweep_at_the_rule_multiplier_equals_backtest(spark, sf0001):
         assert s.n_buckets == rows.count()
         assert s.n_low == rows.where("direction = 'low'").count()
         assert s.n_high == rows.where("direction = 'high'").count()
+
+
+def test_equal_rows_are_counted_by_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    from feedpulse.operators import quality
+
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    rows = spark.range(60).selectExpr(
+        "id DIV 2 AS user_id", "'view' AS action", "TIMESTAMP_NTZ '2025-03-05 12:00:00' AS time", "TIMESTAMP_NTZ '2025-03-05 12:00:01' AS received_at"
+    )
+    found = quality.daily_quality(rows, "feed", quality.FEED_INVALID)
+    assert [tuple(r)[2:] for r in found.collect()] == [(60, 30, 0, 0, 0)]
+    assert ", 7), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
