@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedpulse.functions.lookup import among
 from feedpulse.functions.timeframe import day_frame, in_frame
-from feedpulse.session import checkpointed, run_folder
+from feedpulse.session import run_folder
 from feedpulse.sources.logs import feed_from_dir, messages_from_dir
 from feedpulse.sources.tables import read_or_empty
 
@@ -31,11 +32,16 @@ def read_events(spark: SparkSession, store: str) -> DataFrame:
     return read_or_empty(spark, store, T.StructType.fromDDL(SCHEMA)).select(*COLUMNS)
 
 
+def _actions(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of both logs in one layout, with their ``log``."""
+    return feed.withColumn("log", F.lit("feed")).unionByName(messages.withColumn("log", F.lit("message")), allowMissingColumns=True)
+
+
 def distinct_actions(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The actions in both logs. Rows that differ in ``received_at`` only are one action; nulls are equal."""
-    rows = feed.withColumn("log", F.lit("feed")).unionByName(messages.withColumn("log", F.lit("message")), allowMissingColumns=True)
     return (
-        rows.groupBy(*ACTION_KEY)
+        _actions(feed, messages)
+        .groupBy(*ACTION_KEY)
         .agg(F.min("received_at").alias("received_at"))
         .withColumn("event_day", F.to_date("time"))
     )
@@ -44,15 +50,25 @@ def distinct_actions(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def add_arrivals(feed: DataFrame, messages: DataFrame, store: str) -> None:
     """Append the actions of these rows that the table at ``store`` lacks; one writer at a time.
 
-    Only the stored days that the rows belong to are read and get new files.
+    Only the stored days that the rows belong to are read, and of these only actions at the time
+    of a new row are grouped with the new rows. So each row is shuffled once, when it arrives.
     """
-    arrived = checkpointed(distinct_actions(feed, messages))
-    days = [row["event_day"] for row in arrived.select("event_day").distinct().collect()]
-    stored = read_events(feed.sparkSession, store).where(F.col("event_day").isin(days)).alias("stored")
-    same = [F.col(f"arrived.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in ("event_day", *ACTION_KEY)]
-    fresh = arrived.alias("arrived").join(stored, same, "left_anti")
-    # Few files for each day; a day with many rows is written by several tasks.
-    fresh.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(store)
+    arrived = _actions(feed, messages)
+    rows = arrived.withColumn("known", F.lit(False))
+    days = [row["day"] for row in arrived.select(F.to_date("time").alias("day")).distinct().collect()]
+    stored = read_events(feed.sparkSession, store).where(F.col("event_day").isin(days))
+    stored_days = [row["event_day"] for row in stored.select("event_day").distinct().collect()]
+    if stored_days:
+        times = arrived.where(F.to_date("time").isin(stored_days)).select(F.xxhash64("time").alias("at"))
+        same_time = stored.withColumn("at", F.xxhash64("time")).join(*among(times, "at"), "left_semi")
+        rows = rows.unionByName(same_time.drop("event_day", "at").withColumn("known", F.lit(True)))
+    fresh = (
+        rows.groupBy(*ACTION_KEY)
+        .agg(F.min("received_at").alias("received_at"), F.max("known").alias("known"))
+        .where("NOT known")
+        .select(*ACTION_KEY, "received_at", F.to_date("time").alias("event_day"))
+    )
+    fresh.write.mode("append").partitionBy("event_day").parquet(store)
 
 
 def event_store_job(spark: SparkSession, data_dir: str, received_days: list[dt.date] | None = None, *, store: str | None = None) -> DataFrame:
