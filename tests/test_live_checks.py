@@ -50,3 +50,18 @@ def test_redeliveries_are_known_across_hours_and_restarts(spark, scratch):
         ("feed", noon(5), 3, 0, 1, 1, 1, 2),
     ]
     assert receive(3, (3, "view", 201)) == found
+
+
+def test_only_rows_of_open_hours_are_stored(spark, scratch):
+    def receive(number, *arrivals):  # made-up arrivals: user, minutes after noon
+        rows = [(u, 1, "view", noon(5) - 2 * MINUTE, 0, 20, "iOS", None, noon(5) + m * MINUTE) for u, m in arrivals]
+        quality.handle_batch(spark.createDataFrame(rows, FEED), number, "feed", FEED_INVALID, scratch)
+        return sorted(tuple(r)[1:5] for r in quality.read_hours(spark, scratch).collect())
+
+    first = [(noon(5), 4, 1, 1)]
+    assert receive(0, (1, 1), (1, 1), (2, 10), (2, 20), (3, 119), (4, 119), (5, 130)) == first
+    stored = spark.read.parquet(f"{scratch}/staged")
+    assert sorted(r["user_id"] for r in stored.collect()) == [3, 4, 5]
+    second = [*first, (noon(5) + 60 * MINUTE, 2, 0, 0), (noon(5) + 120 * MINUTE, 2, 0, 1)]
+    for _ in range(2):  # the batch is repeated after a restart
+        assert receive(1, (2, 30), (3, 125), (6, 200)) == second
