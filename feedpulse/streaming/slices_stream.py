@@ -2,11 +2,13 @@
 
 Each micro-batch of raw rows from both logs is handled in idempotent steps:
 
-1. its rows are staged under ``day=<date>/batch=<id>`` (a replayed batch overwrites its own
-   partitions), but for rows of days that have closed: these change nothing any more;
-2. the watermark is the smaller of the two logs' largest times, minus the delay;
-3. every staged day that ended at or before the watermark is closed: computed from its own
-   staged rows with the batch ETL operators and written as its partition of the slice table;
+1. the watermark is the smaller of the two logs' largest times, minus the delay; rows of days
+   that closed before the batch change nothing any more;
+2. rows of days that stay open are staged under ``day=<date>/batch=<id>`` (a replayed batch
+   overwrites its own partitions);
+3. every day that ended at or before the watermark is closed: computed from its rows in this
+   batch and those staged before, with the batch ETL operators, and written as its partition of
+   the slice table;
 4. the largest times, the days still open and the first day that is not closed are stored as
    the batch's progress, from which the next batch goes on.
 
@@ -77,28 +79,34 @@ def handle_batch(batch: DataFrame, batch_id: int, tables_dir: str, delay: dt.tim
     before = NO_PROGRESS
     if batch_id > 0:
         before = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{p['progress']}/batch={batch_id - 1}").first()
-    feed_time, message_time, open_days, first_open = before
+    feed_time, message_time, open_days, published = before
 
     day = F.to_date("time").cast("string")
-    rows = batch.select(*ROW_SCHEMA.fieldNames(), day.alias("day"), F.lit(int(batch_id)).alias("batch"))
-    rows = rows.where(F.col("time") >= F.lit(first_open).cast("timestamp_ntz")).persist()
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(p["staged"])
+    rows = batch.select(*ROW_SCHEMA.fieldNames()).where(F.col("time") >= F.lit(published).cast("timestamp_ntz"))
     seen = rows.agg(
         F.max(F.when(F.col("log") == "feed", F.col("time"))),
         F.max(F.when(F.col("log") == "message", F.col("time"))),
-        F.collect_set("day"),
+        F.collect_set(day),
     ).first()
-    rows.unpersist()
-
     feed_time, message_time = _latest(feed_time, seen[0]), _latest(message_time, seen[1])
-    open_days = sorted({*open_days, *seen[2]})
+    first_open = published
     if feed_time and message_time:
-        first_open = max(first_open, (min(feed_time, message_time) - delay).date().isoformat())
-    closed = [d for d in open_days if d < first_open]
-    if closed:
-        staged = spark.read.schema(ROW_SCHEMA).option("basePath", p["staged"]).parquet(*[f"{p['staged']}/day={d}" for d in closed])
-        act = activity.user_activity(staged.where("log = 'feed'"), staged.where("log = 'message'"), None)
+        first_open = max(published, (min(feed_time, message_time) - delay).date().isoformat())
+    still_open = F.col("time") >= F.lit(first_open).cast("timestamp_ntz")
+
+    if any(d >= first_open for d in seen[2]):
+        later = rows.where(still_open).withColumns({"day": day, "batch": F.lit(int(batch_id))})
+        later.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(p["staged"])
+    if any(d < first_open for d in {*open_days, *seen[2]}):
+        closing = rows.where(~still_open)
+        folders = [f"{p['staged']}/day={d}" for d in open_days if d < first_open]
+        if folders:
+            schema = T.StructType([*ROW_SCHEMA.fields, T.StructField("batch", T.LongType())])
+            earlier = spark.read.schema(schema).option("basePath", p["staged"]).parquet(*folders).where(F.col("batch") < int(batch_id))
+            closing = closing.unionByName(earlier.select(*ROW_SCHEMA.fieldNames()))
+        act = activity.user_activity(closing.where("log = 'feed'"), closing.where("log = 'message'"), None)
         tables.replace_days(slices.as_stored(slices.slices(act)), p["slices"], "event_day")
+    open_days = sorted({*open_days, *seen[2]})
     progress = (feed_time, message_time, [d for d in open_days if d >= first_open], first_open)
     spark.createDataFrame([progress], PROGRESS_SCHEMA).write.mode("overwrite").parquet(f"{p['progress']}/batch={batch_id}")
 

@@ -142,6 +142,17 @@ def test_closed_days_stay_as_published(spark, scratch):
     assert published() == day_2
 
 
+def test_only_rows_of_open_days_are_staged(spark, scratch):
+    def view(day):
+        return ("feed", day, None, "view", t("10:00", day), None, 20, None)
+
+    row = "log string, user_id bigint, receiver_id bigint, action string, time timestamp_ntz, gender int, age int, os string"
+    message = ("message", 5, 6, None, t("12:00", 3), None, 30, None)
+    slices_stream.handle_batch(spark.createDataFrame([view(1), view(2), view(3), message], row), 0, scratch)
+    assert {r.event_day.day for r in slices_stream.read_slices(spark, scratch).collect()} == {1, 2}
+    assert {r.time.day for r in spark.read.parquet(f"{scratch}/staged").collect()} == {3}
+
+
 def test_daily_stream_days_follow_wall_clock_in_any_session_zone(spark, scratch):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
